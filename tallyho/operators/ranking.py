@@ -118,3 +118,32 @@ def keep_first_rows(df: DataFrame, order: list[str], keep: int, total: int | Non
     cut = ranked.where(F.col("pos") == keep).select(*order).collect()[0]
     bound = F.struct(*[F.lit(cut[c]).alias(c) for c in order])
     return df.where(F.struct(*[F.col(c) for c in order]) <= bound)
+
+
+def group_cumulative_sum(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    weight: str,
+    out: str = "cum_weight",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``, the running sum of ``weight`` within each group in ``order``
+    (current row included), again by a global range sort: a running window over
+    (range partition, group) is bounded by the partition size, and the weight of
+    the group in earlier partitions is added from a small table of spans."""
+    spark = df.sparkSession
+    p = partitions or shuffle_partitions(spark)
+    ordered = df.repartitionByRange(p, *[F.col(c) for c in keys + order])
+    tagged = ordered.withColumn("__part", F.spark_partition_id())
+    local = Window.partitionBy("__part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    tagged = tagged.withColumn("__local", F.sum(weight).over(local))
+    spans = tagged.groupBy("__part", *keys).agg(F.sum(weight).alias("__w"))
+    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    before = by_group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select("__part", *keys, F.coalesce(F.sum("__w").over(before), F.lit(0.0)).alias("__before"))
+    return (
+        tagged.join(spans, ["__part", *keys])
+        .withColumn(out, F.col("__before") + F.col("__local"))
+        .drop("__part", "__local", "__before")
+    )
