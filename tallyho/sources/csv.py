@@ -3,7 +3,8 @@
 Spark's CSV writer trims leading and trailing white space by default and its
 default escape character is a backslash; both are switched off so that spaces,
 quotes, commas and line breaks survive. Nulls are written as empty fields and
-empty strings as ``""``, which the reader tells apart. Timestamps keep
+empty strings as ``""``; the reader tells them apart through a null token that
+only unquoted empty fields take. Timestamps keep
 microseconds and an explicit UTC offset. Files carry a header and no index
 column.
 """
@@ -16,6 +17,10 @@ from pyspark.sql.types import StructType
 from tallyho.schemas import RECORD_SCHEMA
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# On read, an unquoted empty field (how nulls are written) becomes this text and
+# is then turned into null; a quoted empty field stays the empty string. Spark
+# nulls any field equal to the null token, so the token must not be "".
+NULL_TOKEN_IN_READ = "\u0000tallyho-null\u0000"
 
 _COMMON = {
     "header": "true",
@@ -30,6 +35,7 @@ _WRITE = {**_COMMON, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpa
 _READ = {
     **_COMMON,
     "multiLine": "true",
+    "nullValue": NULL_TOKEN_IN_READ,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
