@@ -243,28 +243,64 @@ def conditional_abundance(cells: DataFrame, rates: DataFrame, effects: DataFrame
     base = base.withColumn(
         "n_max", F.col("n_min") + F.floor(lam + F.lit(float(SUPPORT_SDS)) * F.sqrt(lam)).cast("long")
     )
+    # Each stage is materialised (one row per area) so that later folds read the
+    # previous stage's result instead of re-evaluating its fold inline.
     base = base.withColumn(
         "mode", _bisect(F.col("n_min"), F.col("n_max") + 1, lambda a: _rises(a, lam, cl), True)["lo"]
-    )
-    base = base.withColumn("top", _log_weight(F.col("mode"), lam, cl)).withColumn(
-        "tail_lw", _log_weight(F.col("n_max"), lam, cl)
+    ).checkpoint()
+    base = (
+        base.withColumn("top", _log_weight(F.col("mode"), lam, cl))
+        .withColumn("tail_lw", _log_weight(F.col("n_max"), lam, cl))
+        .checkpoint()
     )
 
     def above(a: Column) -> Column:
         return _log_weight(a, lam, cl) >= F.col("top") - F.lit(LOG_WEIGHT_SPAN)
 
-    base = base.withColumn("band_lo", _bisect(F.col("n_min") - 1, F.col("mode"), above, False)["hi"]).withColumn(
-        "band_hi", _bisect(F.col("mode"), F.col("n_max") + 1, above, True)["lo"]
-    )
-    support = base.select(
-        "run_id", "area", "lam", "cells", "top", F.explode(F.sequence("band_lo", "band_hi")).alias("abundance")
+    base = (
+        base.withColumn("band_lo", _bisect(F.col("n_min") - 1, F.col("mode"), above, False)["hi"])
+        .withColumn("band_hi", _bisect(F.col("mode"), F.col("n_max") + 1, above, True)["lo"])
+        .checkpoint()
     )
-    weighted = support.select(
+    # Inside the band N >= every n_j, and the log-weight splits into per-area
+    # constants and one N-dependent sum:
+    #   lw(N) = ln Poisson(N; lam) + k ln N! - sum_j ln (N - n_j)! + C + N S,
+    #   C = sum_j [n_j ln p_j - n_j ln(1 - p_j) - ln n_j!],  S = sum_j ln(1 - p_j).
+    # The sum over cells runs on exploded rows, in generated code.
+    consts = base.select(
         "run_id",
         "area",
-        "abundance",
-        F.exp(_log_weight(F.col("abundance"), lam, cl) - F.col("top")).alias("w"),
+        "lam",
+        "top",
+        "band_lo",
+        "band_hi",
+        F.size("cells").alias("k"),
+        F.aggregate(
+            "cells",
+            F.lit(0.0),
+            lambda acc, c: acc + N.times_log(c["n"], N.log_inv_logit(c["eta"])) - c["n"] * c["l1m"] - N.log_factorial(c["n"]),
+        ).alias("C"),
+        F.aggregate("cells", F.lit(0.0), lambda acc, c: acc + c["l1m"]).alias("S"),
+        F.transform("cells", lambda c: c["n"]).alias("ns"),
+    )
+    support = consts.select(
+        "run_id", "area", "lam", "top", "k", "C", "S", "ns", F.explode(F.sequence("band_lo", "band_hi")).alias("abundance")
+    )
+    per_cell = support.select(
+        "run_id", "area", "lam", "top", "k", "C", "S", "abundance", F.explode("ns").alias("n")
+    )
+    summed = per_cell.groupBy("run_id", "area", "lam", "top", "k", "C", "S", "abundance").agg(
+        F.sum(N.log_factorial(F.col("abundance") - F.col("n"))).alias("__lf")
+    )
+    a = F.col("abundance")
+    lw = (
+        N.poisson_log_pmf(a, F.col("lam"))
+        + F.col("k") * N.log_factorial(a)
+        - F.col("__lf")
+        + F.col("C")
+        + a * F.col("S")
     )
+    weighted = summed.select("run_id", "area", "abundance", F.exp(lw - F.col("top")).alias("w"))
     keys = ["run_id", "area"]
     sums = weighted.groupBy(*keys).agg(
         F.sum("w").alias("__sw"), F.sum(F.col("w") * F.col("abundance")).alias("__swn")
