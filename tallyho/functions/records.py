@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyho.functions.numbers import total
 from tallyho.schemas import PAYLOAD_COLUMNS, SPARSE_THRESHOLD
 
 # Four digits, a hyphen and a month 01..12, and nothing else.
 YEAR_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
+def quoted(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
 def missing_count(columns: list[str] = PAYLOAD_COLUMNS) -> Column:
-    """Number of null values among ``columns`` (empty strings are values)."""
-    return total([F.col(c).isNull().cast("int") for c in columns])
+    """Number of null values among ``columns`` (empty strings are values).
+
+    Written as one SQL expression: a single call builds the whole sum."""
+    return F.expr(" + ".join(f"CAST({quoted(c)} IS NULL AS INT)" for c in columns))
+
+
+def row_struct(columns: list[str]) -> Column:
+    """``struct(columns...)`` keeping the column names, as one SQL expression."""
+    return F.expr("struct(" + ", ".join(quoted(c) for c in columns) + ")")
 
 
 def is_sparse(missing: Column | str = "missing", threshold: int = SPARSE_THRESHOLD) -> Column:

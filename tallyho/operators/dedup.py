@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.functions.records import has_status_conflict, is_sparse, missing_count, record_order
+from tallyho.functions.records import has_status_conflict, is_sparse, missing_count, quoted, record_order, row_struct
 from tallyho.operators.components import connected_components
 from tallyho.operators.joins import join_null_safe
 from tallyho.operators.ranking import keep_first_rows
@@ -46,7 +46,7 @@ def _ensure_missing(records: DataFrame) -> DataFrame:
 
 
 def _row(columns: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in columns])
+    return row_struct(columns)
 
 
 def _first_per_key(df: DataFrame, keys: list[str], order: Column, conflict_status: bool) -> DataFrame:
@@ -56,13 +56,10 @@ def _first_per_key(df: DataFrame, keys: list[str], order: Column, conflict_statu
     if conflict_status:
         agg.append(has_status_conflict("status").alias("__conflict"))
     grouped = df.groupBy(*keys).agg(*agg)
-    out = [F.col(f"__r.{c}").alias(c) for c in cols]
-    if conflict_status:
-        out = [
-            (F.when(F.col("__conflict"), F.lit("Dead")).otherwise(F.col("__r.status")).alias("status") if c == "status" else o)
-            for c, o in zip(cols, out)
-        ]
-    return grouped.select(*out)
+    if not conflict_status:
+        return grouped.select("__r.*")
+    status = F.when(F.col("__conflict"), F.lit("Dead")).otherwise(F.col("__r.status"))
+    return grouped.select("__r.*", status.alias("__status")).withColumn("status", F.col("__status")).drop("__status")
 
 
 # --- literal phases -------------------------------------------------------------------------
@@ -148,10 +145,10 @@ _KEY = ["kind"] + B + ["value"]
 _COPY_COLUMNS = [c for c in PAYLOAD_COLUMNS if c not in B and c != "name_raw"]
 
 
-def _as_text(c: str, dtype: str) -> Column:
+def _as_text(c: str, dtype: str) -> str:
     if dtype == "timestamp":
-        return F.unix_micros(F.col(c)).cast("string")
-    return F.col(c).cast("string")
+        return f"CAST(unix_micros({quoted(c)}) AS STRING)"
+    return f"CAST({quoted(c)} AS STRING)"
 
 
 def link_memberships(records: DataFrame) -> DataFrame:
@@ -165,7 +162,7 @@ def link_memberships(records: DataFrame) -> DataFrame:
     """
     r = _ensure_missing(records)
     types = dict(r.dtypes)
-    copy_text = F.to_json(F.array(*[_as_text(c, types[c]) for c in _COPY_COLUMNS]))
+    copy_text = F.expr("to_json(array(" + ", ".join(_as_text(c, types[c]) for c in _COPY_COLUMNS) + "))")
     copies = r.where(~F.col("sparse")).select(
         F.col("record_id").alias("node"), F.lit("x").alias("kind"), *B, copy_text.alias("value")
     )
@@ -217,13 +214,12 @@ def merge_clusters(records: DataFrame, labels: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("members"),
         *_dead_or_first_status(),
     )
-    out = []
-    for c in RECORD_COLUMNS:
-        if c == "status":
-            out.append(F.when(F.col("__dead") == 1, F.lit("Dead")).otherwise(F.col("__first_status")).alias("status"))
-        else:
-            out.append(F.col(f"__r.{c}").alias(c))
-    return grouped.select(*out, "members")
+    status = F.when(F.col("__dead") == 1, F.lit("Dead")).otherwise(F.col("__first_status"))
+    return (
+        grouped.select("__r.*", status.alias("__status"), "members")
+        .withColumn("status", F.col("__status"))
+        .select(*RECORD_COLUMNS, "members")
+    )
 
 
 def crosswalk(records: DataFrame, labels: DataFrame) -> DataFrame:

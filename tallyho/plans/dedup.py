@@ -102,11 +102,8 @@ def dedup_records(spark: SparkSession, data_dir: str, out_dir: str | None = None
     register = ops.merge_clusters(records, labels)
     register.write.parquet(f"{root}/register")
     back = spark.read.parquet(f"{root}/register")
-    log = [
-        ("input", records.count()),
-        ("after_exact_copies", ops.exact_copy_removal(records).count()),
-        ("clusters", back.count()),
-    ]
+    rows, clusters = records.count(), back.count()
+    log = [("input", rows), ("clusters", clusters), ("merged_away", rows - clusters)]
     spark.createDataFrame(log, "step string, rows bigint").coalesce(1).write.parquet(f"{root}/row_counts")
     return back
 
