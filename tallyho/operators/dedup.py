@@ -141,7 +141,6 @@ def literal_output(phase4: DataFrame) -> DataFrame:
 
 # --- clustered merging ----------------------------------------------------------------------
 
-_KEY = ["kind"] + B + ["value"]
 _COPY_COLUMNS = [c for c in PAYLOAD_COLUMNS if c not in B and c != "name_raw"]
 
 
@@ -151,8 +150,11 @@ def _as_text(c: str, dtype: str) -> str:
     return f"CAST({quoted(c)} AS STRING)"
 
 
-def link_memberships(records: DataFrame) -> DataFrame:
-    """(node, kind, B..., value): records sharing all of (kind, B, value) are linked.
+def link_memberships(records: DataFrame, scope: tuple[str, ...] = (), node: str = "record_id") -> DataFrame:
+    """(node, kind, B..., scope..., value): records sharing all of these are linked.
+
+    ``scope`` adds columns every link must also agree on (for example an as-of
+    batch), and ``node`` names the column identifying graph nodes.
 
     * ``x``: dense records identical in every column but record id and name_raw
       (value is the exact JSON text of the other 20 columns);
@@ -161,39 +163,41 @@ def link_memberships(records: DataFrame) -> DataFrame:
       first record by order there with a non-null chip.
     """
     r = _ensure_missing(records)
+    ident = B + list(scope)
     types = dict(r.dtypes)
     copy_text = F.expr("to_json(array(" + ", ".join(_as_text(c, types[c]) for c in _COPY_COLUMNS) + "))")
     copies = r.where(~F.col("sparse")).select(
-        F.col("record_id").alias("node"), F.lit("x").alias("kind"), *B, copy_text.alias("value")
+        F.col(node).alias("node"), F.lit("x").alias("kind"), *ident, copy_text.alias("value")
     )
     chips = r.select(
-        F.col("record_id").alias("node"),
+        F.col(node).alias("node"),
         F.lit("c").alias("kind"),
-        *B,
+        *ident,
         F.explode(F.array_distinct(F.filter(F.array("chip", "chip2"), lambda v: v.isNotNull()))).alias("value"),
     )
     both_null = F.col("chip").isNull() & F.col("chip2").isNull()
     located = F.col("postcode").isNotNull()
     chipless = r.where(both_null & located).select(
-        F.col("record_id").alias("node"), F.lit("p").alias("kind"), *B, F.col("postcode").alias("value")
+        F.col(node).alias("node"), F.lit("p").alias("kind"), *ident, F.col("postcode").alias("value")
     )
     first_chipped = (
         r.where(F.col("chip").isNotNull() & located)
-        .groupBy(*B, "postcode")
-        .agg(F.min_by("record_id", record_order()).alias("node"))
-        .select("node", F.lit("p").alias("kind"), *B, F.col("postcode").alias("value"))
+        .groupBy(*ident, "postcode")
+        .agg(F.min_by(node, record_order()).alias("node"))
+        .select("node", F.lit("p").alias("kind"), *ident, F.col("postcode").alias("value"))
     )
     return copies.unionByName(chips).unionByName(chipless).unionByName(first_chipped)
 
 
-def cluster_labels(records: DataFrame) -> DataFrame:
-    """(record_id, label) for every record; label is the lowest record id of its cluster."""
+def cluster_labels(records: DataFrame, scope: tuple[str, ...] = (), node: str = "record_id") -> DataFrame:
+    """(node, label) for every record; label is the lowest node of its cluster."""
     r = _ensure_missing(records)
-    labels = connected_components(link_memberships(r), "node", _KEY)
+    keys = ["kind"] + B + list(scope) + ["value"]
+    labels = connected_components(link_memberships(r, scope, node), "node", keys)
     return (
-        r.select("record_id")
-        .join(labels.select(F.col("node").alias("record_id"), "label"), "record_id", "left")
-        .select("record_id", F.coalesce(F.col("label"), F.col("record_id")).alias("label"))
+        r.select(node)
+        .join(labels.select(F.col("node").alias(node), "label"), node, "left")
+        .select(node, F.coalesce(F.col("label"), F.col(node)).alias("label"))
     )
 
 
@@ -205,20 +209,23 @@ def _dead_or_first_status() -> list[Column]:
     ]
 
 
-def merge_clusters(records: DataFrame, labels: DataFrame) -> DataFrame:
+def merge_clusters(
+    records: DataFrame, labels: DataFrame, node: str = "record_id", carry: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per cluster: its first record by order, status 'Dead' if any member's
-    status is exactly 'Dead', else the first non-null status; ``members`` is the size."""
-    r = _ensure_missing(records).join(labels, "record_id")
-    grouped = r.groupBy("label").agg(
+    status is exactly 'Dead', else the first non-null status; ``members`` is the size.
+    ``carry`` names columns constant within a cluster to keep beside the record."""
+    r = _ensure_missing(records).join(labels, node)
+    grouped = r.groupBy("label", *carry).agg(
         F.min_by(_row(RECORD_COLUMNS), record_order()).alias("__r"),
         F.count(F.lit(1)).alias("members"),
         *_dead_or_first_status(),
     )
     status = F.when(F.col("__dead") == 1, F.lit("Dead")).otherwise(F.col("__first_status"))
     return (
-        grouped.select("__r.*", status.alias("__status"), "members")
+        grouped.select("__r.*", status.alias("__status"), "members", *carry)
         .withColumn("status", F.col("__status"))
-        .select(*RECORD_COLUMNS, "members")
+        .select(*RECORD_COLUMNS, "members", *carry)
     )
 
 

@@ -32,7 +32,7 @@ def _norm(v):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.value // 1000
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return pd.Timestamp(v).value // 1000
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, np.generic):
