@@ -126,8 +126,9 @@ def postcode_merge_literal(rows: DataFrame) -> DataFrame:
 def literal_phases(records: DataFrame) -> dict[str, DataFrame]:
     """Outputs of the four literal phases, keyed by phase name."""
     p1 = exact_copy_removal(records)
-    p2 = chip_key_merge(p1)
-    p2 = p2.checkpoint()
+    # Phase 2 on the raw records equals phase 2 after phase 1: exact copies share
+    # their chip key and status, and a key's first record is never a later copy.
+    p2 = chip_key_merge(records).checkpoint()
     p3 = alias_merge_literal(p2)
     p4 = postcode_merge_literal(p3)
     return {"exact_copies": p1, "chip_key": p2, "alias_chip": p3, "postcode": p4}
@@ -157,7 +158,8 @@ def link_memberships(records: DataFrame, scope: tuple[str, ...] = (), node: str
     batch), and ``node`` names the column identifying graph nodes.
 
     * ``x``: dense records identical in every column but record id and name_raw
-      (value is the exact JSON text of the other 20 columns);
+      (value is the exact JSON text of the other 20 columns), among records with
+      no chip, second chip or postcode (the other copies are linked below);
     * ``c``: records sharing a non-null value among chip and chip2;
     * ``p``: records lacking both chips at a non-null postcode, together with the
       first record by order there with a non-null chip.
@@ -166,7 +168,10 @@ def link_memberships(records: DataFrame, scope: tuple[str, ...] = (), node: str
     ident = B + list(scope)
     types = dict(r.dtypes)
     copy_text = F.expr("to_json(array(" + ", ".join(_as_text(c, types[c]) for c in _COPY_COLUMNS) + "))")
-    copies = r.where(~F.col("sparse")).select(
+    # Copies holding a chip, second chip or postcode are already linked by the
+    # chip and postcode rules, so copy keys are built only for the rest.
+    bare = ~F.col("sparse") & F.col("chip").isNull() & F.col("chip2").isNull() & F.col("postcode").isNull()
+    copies = r.where(bare).select(
         F.col(node).alias("node"), F.lit("x").alias("kind"), *ident, copy_text.alias("value")
     )
     chips = r.select(

@@ -7,6 +7,7 @@ import pytest
 from helpers import assert_same_rows, duck
 
 from tallyho.plans import dedup, lookups, model, posterior, records, register, sql
+from tallyho.streaming import intake
 
 JOBS = {
     "tabulate_area_provider": (register.tabulate_area_provider, ["area", "provider"]),
@@ -58,6 +59,8 @@ JOBS = {
     "expected_cell_counts": (model.expected_cell_counts, ["run_id", "area", "provider"]),
     "count_log_likelihood": (model.count_log_likelihood, ["run_id", "chain", "iteration"]),
     "log_prior_density": (model.log_prior_density, ["run_id", "chain", "iteration"]),
+    "stream_daily_intake": (intake.stream_daily_intake, ["provider", "day"]),
+    "stream_registration_windows": (intake.stream_registration_windows, ["window_start", "area"]),
 }
 
 
