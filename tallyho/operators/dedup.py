@@ -134,6 +134,28 @@ def literal_phases(records: DataFrame) -> dict[str, DataFrame]:
     return {"exact_copies": p1, "chip_key": p2, "alias_chip": p3, "postcode": p4}
 
 
+PHASES = ["exact_copies", "chip_key", "alias_chip", "postcode"]
+
+
+def deduplicate(records: DataFrame, mode: str = "literal", stop_after: str | None = None) -> DataFrame:
+    """Run de-duplication in one of two readings.
+
+    ``mode="literal"`` runs the original four phases, optionally stopping after
+    one of ``PHASES``; ``mode="clustered"`` links records into clusters and keeps
+    one merged record per cluster (``stop_after`` does not apply).
+    """
+    if mode == "clustered":
+        r = with_missing(records)
+        return merge_clusters(r, cluster_labels(r))
+    if mode != "literal":
+        raise ValueError(f"unknown mode {mode!r}; use 'literal' or 'clustered'")
+    phases = literal_phases(records)
+    name = stop_after or PHASES[-1]
+    if name not in phases:
+        raise ValueError(f"unknown phase {name!r}; one of {PHASES}")
+    return phases[name]
+
+
 def literal_output(phase4: DataFrame) -> DataFrame:
     """The literal workflow's written columns: the record, ``missing`` and ``chip_yes``
     (true when the first chip is missing, as the original flag is computed)."""

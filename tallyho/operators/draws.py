@@ -37,6 +37,12 @@ def retained(draws: DataFrame, burnin: int = BURNIN, thin: int = THIN, pattern:
     return kept.distinct()
 
 
+def draws_to_long(wide: DataFrame, ids: list[str], parameter: str = "parameter", value: str = "value") -> DataFrame:
+    """Wide draws (one column per parameter) to long (ids..., parameter, value)."""
+    cols = [c for c in wide.columns if c not in ids]
+    return wide.select(*ids, *[F.col(f"`{c}`").cast("double").alias(c) for c in cols]).unpivot(ids, cols, parameter, value)
+
+
 def split_parameter(c: Column | str = "parameter") -> tuple[Column, Column]:
     """(base, index) of ``base[k]``; index is null for scalar parameters."""
     p = F.col(c) if isinstance(c, str) else c

@@ -12,6 +12,7 @@ column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyho.schemas import RECORD_SCHEMA
@@ -70,3 +71,32 @@ def write_labelled(df: DataFrame, path: str, label: str, mode: str = "errorifexi
 
 def read_labelled(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return read_csv(spark, path, schema)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t") -> DataFrame:
+    """Read a headed, delimited text table (tab-separated by default).
+
+    ``NA`` and empty unquoted fields are null; quoted blank text stays ``""``.
+    """
+    opts = {**_READ, "sep": sep}
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    return _null_tokens(df, ["NA"])
+
+
+def read_lookup(spark: SparkSession, path: str, schema: StructType | str, null_tokens: tuple[str, ...] = ("", "NA")) -> DataFrame:
+    """Read a headed CSV lookup with its headers kept verbatim; every text value equal
+    to one of ``null_tokens`` (compared untrimmed) is read as null."""
+    df = spark.read.schema(schema).options(**_READ).csv(path)
+    return _null_tokens(df, list(null_tokens))
+
+
+def _null_tokens(df: DataFrame, tokens: list[str]) -> DataFrame:
+    if not tokens:
+        return df
+    out = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if field.dataType.typeName() == "string":
+            c = F.when(~c.isin(tokens), c)
+        out.append(c.alias(field.name))
+    return df.select(*out)
