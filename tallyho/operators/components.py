@@ -41,9 +41,11 @@ def connected_components(
     """(node, label) for every node in ``memberships``; label is the lowest node of its component."""
     checkpoint_root(memberships.sparkSession)
     edges = star_edges(memberships, node, keys).checkpoint()
+    # Initial labels are cheap to derive from the checkpointed edges, so they are not
+    # materialised; the first round's result is always compared with the second's.
     labels = edges.groupBy("node").agg(F.min("hub").alias("label"))
-    labels = labels.select("node", F.least("node", "label").alias("label")).checkpoint()
-    previous = _label_sum(labels)
+    labels = labels.select("node", F.least("node", "label").alias("label"))
+    previous = None
     for _ in range(max_rounds):
         hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         via_hubs = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("label"))

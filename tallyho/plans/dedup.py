@@ -85,13 +85,13 @@ def postcode_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clustered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     records = ops.with_missing(read_records(spark, data_dir))
-    return records, ops.cluster_labels(records).checkpoint()
+    return records, ops.cluster_labels(records)
 
 
 def merged_register(records: DataFrame) -> DataFrame:
     """Cluster and merge records: one row per dog with ``members``."""
     r = ops.with_missing(records)
-    return ops.merge_clusters(r, ops.cluster_labels(r).checkpoint())
+    return ops.merge_clusters(r, ops.cluster_labels(r))
 
 
 def dedup_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

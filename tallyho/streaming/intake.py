@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyho.functions.records import is_sparse, missing_count
 from tallyho.schemas import PAYLOAD_COLUMNS
 from tallyho.session import fresh_dir
-from tallyho.streaming.feed import record_stream, run_available, utc_day, write_batch
+from tallyho.streaming.feed import one_attempt_per_batch, record_stream, run_available, utc_day, write_batch
 
 WINDOW = "7 days"
 LATE_AFTER = "14 days"
@@ -74,7 +74,12 @@ def _stream_job(spark: SparkSession, data_dir: str, label: str, reduce, merge, o
     root = out_dir or fresh_dir(spark, label)
     stream = record_stream(spark, data_dir, file_glob="pet_records.parquet")
     run_partials(stream, reduce, f"{root}/partials", f"{root}/checkpoint")
-    return merge(spark.read.parquet(f"{root}/partials").drop("batch_id"))
+    return merge(read_partials(spark, f"{root}/partials"))
+
+
+def read_partials(spark: SparkSession, sink: str) -> DataFrame:
+    """The partial aggregates of every batch, one attempt each."""
+    return one_attempt_per_batch(spark.read.parquet(sink)).drop("batch_id")
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
