@@ -143,7 +143,9 @@ def histogram(values: DataFrame, keys: list[str], value: str, bins: int) -> Data
     )
 
 
-def gaussian_density(values: DataFrame, keys: list[str], value: str, points: int = 512) -> DataFrame:
+def gaussian_density(
+    values: DataFrame, keys: list[str], value: str, points: int = 512, tiebreak: tuple[str, ...] = ()
+) -> DataFrame:
     """Gaussian kernel density of each group on an equally spaced grid.
 
     Bandwidth is Silverman's rule, 0.9 min(sd, IQR/1.34) n^(-1/5), falling back
@@ -151,7 +153,7 @@ def gaussian_density(values: DataFrame, keys: list[str], value: str, points: int
     max + 3h. Equal values are weighted together before the grid is expanded,
     so the work is distinct values times grid points.
     """
-    q = exact_quantiles(values, keys, value, {"q1": 0.25, "q3": 0.75})
+    q = exact_quantiles(values, keys, value, {"q1": 0.25, "q3": 0.75}, tiebreak=tiebreak)
     moments = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp(value).alias("sd"), F.min(value).alias("lo"), F.max(value).alias("hi")
     )

@@ -59,11 +59,20 @@ def group_positions(
     )
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float], n: str = "n") -> DataFrame:
+def exact_quantiles(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    probs: dict[str, float],
+    n: str = "n",
+    tiebreak: tuple[str, ...] = (),
+) -> DataFrame:
     """One row per group: its row count ``n`` and, for each ``name: p`` in
     ``probs``, the linearly interpolated quantile at position ``1 + p (n - 1)``
-    of the sorted values (R's type 7)."""
-    ranked = group_positions(df.select(*keys, value), keys, [value])
+    of the sorted values (R's type 7). ``tiebreak`` columns, unique within a
+    group, extend the sort key so that many equal values still spread over
+    range partitions."""
+    ranked = group_positions(df.select(*keys, value, *tiebreak), keys, [value, *tiebreak])
     pos, size = F.col("pos"), F.col("group_rows")
     aggs = [F.max(size).alias(n)]
     for name, p in probs.items():
@@ -83,15 +92,22 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
 
 
 def hpd_interval(
-    df: DataFrame, keys: list[str], value: str, prob: float = 0.95, lower: str = "lower", upper: str = "upper"
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    prob: float = 0.95,
+    lower: str = "lower",
+    upper: str = "upper",
+    tiebreak: tuple[str, ...] = (),
 ) -> DataFrame:
     """Shortest interval holding ``prob`` of each group's values (groups of two or more).
 
     For the n sorted values x1..xn, gap = max(1, min(n - 1, round(prob n))) with
     halves to even; the interval is (xk, xk+gap) for the smallest k of least
     width. Pairs are found with an equi-join on (group, position + gap).
+    ``tiebreak`` is as for ``exact_quantiles``.
     """
-    ranked = group_positions(df.select(*keys, value), keys, [value])
+    ranked = group_positions(df.select(*keys, value, *tiebreak), keys, [value, *tiebreak])
     gap = F.greatest(F.lit(1), F.least(F.col("group_rows") - 1, F.bround(F.lit(float(prob)) * F.col("group_rows"), 0).cast("long")))
     starts = ranked.select(*keys, F.col("pos").alias("__k"), (F.col("pos") + gap).alias("__target"), F.col(value).alias("__lo"))
     ends = ranked.select(*keys, F.col("pos").alias("__target"), F.col(value).alias("__hi"))

@@ -17,6 +17,8 @@ from tallyho.sources.tables import read_register, read_table
 AREA_KEYS = ["run_id", "area"]
 PARAMETER_KEYS = ["run_id", "parameter"]
 HPD_PROB = 0.95
+# Unique within a parameter's retained draws: spreads equal values over range partitions.
+TIE = ("chain", "iteration")
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 512
 # Interval widths of the interval plots.
@@ -73,13 +75,15 @@ def posterior_mean_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_interval_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-tailed 95% interval of each area's abundance."""
-    q = exact_quantiles(_area_draws(spark, data_dir), AREA_KEYS, "value", {"lower95": 0.025, "upper95": 0.975})
+    q = exact_quantiles(
+        _area_draws(spark, data_dir), AREA_KEYS, "value", {"lower95": 0.025, "upper95": 0.975}, tiebreak=TIE
+    )
     return q.select(*AREA_KEYS, "lower95", "upper95")
 
 
 def hpd_interval_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% highest posterior density interval of each area's abundance."""
-    return hpd_interval(_area_draws(spark, data_dir), AREA_KEYS, "value", HPD_PROB, "lower", "upper")
+    return hpd_interval(_area_draws(spark, data_dir), AREA_KEYS, "value", HPD_PROB, "lower", "upper", tiebreak=TIE)
 
 
 def convergence_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +99,15 @@ def national_total_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, 66% and 95% equal-tailed and 95% highest-density intervals of the national total."""
     totals = D.national_totals(D.retained(_draws(spark, data_dir)))
     q = exact_quantiles(
-        totals, ["run_id"], "total", {"median": 0.5, "q17": 0.17, "q83": 0.83, "q025": 0.025, "q975": 0.975}, n="draws"
+        totals,
+        ["run_id"],
+        "total",
+        {"median": 0.5, "q17": 0.17, "q83": 0.83, "q025": 0.025, "q975": 0.975},
+        n="draws",
+        tiebreak=TIE,
     )
     mean = totals.groupBy("run_id").agg(F.avg("total").alias("mean"))
-    hpd = hpd_interval(totals, ["run_id"], "total", HPD_PROB, "hpd_lower", "hpd_upper")
+    hpd = hpd_interval(totals, ["run_id"], "total", HPD_PROB, "hpd_lower", "hpd_upper", tiebreak=TIE)
     return (
         q.join(mean, "run_id")
         .join(hpd, "run_id", "left")
@@ -113,7 +122,7 @@ def point_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         tag = str(int(round(w * 100)))
         probs[f"lo{tag}"] = (1 - w) / 2
         probs[f"hi{tag}"] = (1 + w) / 2
-    q = exact_quantiles(D.retained(_draws(spark, data_dir)), PARAMETER_KEYS, "value", probs)
+    q = exact_quantiles(D.retained(_draws(spark, data_dir)), PARAMETER_KEYS, "value", probs, tiebreak=TIE)
     rows = F.array(
         *[
             F.struct(
@@ -146,7 +155,7 @@ def posterior_summary(draws: DataFrame) -> DataFrame:
     """Mean, sd, five quantiles and convergence of every parameter's retained draws."""
     kept = D.retained(draws).join(clean_runs(draws), "run_id", "left_semi")
     q = exact_quantiles(
-        kept, PARAMETER_KEYS, "value", {"q025": 0.025, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q975": 0.975}
+        kept, PARAMETER_KEYS, "value", {"q025": 0.025, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q975": 0.975}, tiebreak=TIE
     )
     moments = kept.groupBy(*PARAMETER_KEYS).agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
     conv = D.convergence(kept, PARAMETER_KEYS).select(*PARAMETER_KEYS, "rhat", "n_eff")
@@ -211,7 +220,7 @@ def draw_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def draw_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of each area's abundance draws on a 512-point grid."""
-    return D.gaussian_density(_area_draws(spark, data_dir), AREA_KEYS, "value", DENSITY_POINTS)
+    return D.gaussian_density(_area_draws(spark, data_dir), AREA_KEYS, "value", DENSITY_POINTS, tiebreak=TIE)
 
 
 def draws_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,9 +266,9 @@ def per_capita_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ratios = (
         _area_draws(spark, data_dir)
         .join(pop.where(F.col("human_pop").isNotNull()), "area")
-        .select(*AREA_KEYS, (F.col("value") / F.col("human_pop")).alias("ratio"))
+        .select(*AREA_KEYS, *TIE, (F.col("value") / F.col("human_pop")).alias("ratio"))
     )
-    q = exact_quantiles(ratios, AREA_KEYS, "ratio", {"lower95": 0.025, "upper95": 0.975})
+    q = exact_quantiles(ratios, AREA_KEYS, "ratio", {"lower95": 0.025, "upper95": 0.975}, tiebreak=TIE)
     mean = ratios.groupBy(*AREA_KEYS).agg(F.avg("ratio").alias("posterior_mean"))
     return (
         _model_areas(spark, data_dir)
@@ -273,7 +282,7 @@ def per_capita_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _mean_and_hpd(spark: SparkSession, data_dir: str) -> DataFrame:
     draws = _area_draws(spark, data_dir)
     mean = draws.groupBy(*AREA_KEYS).agg(F.avg("value").alias("posterior_mean"))
-    hpd = hpd_interval(draws, AREA_KEYS, "value", HPD_PROB, "lower95", "upper95")
+    hpd = hpd_interval(draws, AREA_KEYS, "value", HPD_PROB, "lower95", "upper95", tiebreak=TIE)
     return _model_areas(spark, data_dir).join(mean, AREA_KEYS, "left").join(hpd, AREA_KEYS, "left")
 
 
@@ -347,8 +356,8 @@ def provider_detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's detection probability at average human population across draws."""
     kept = D.retained(_draws(spark, data_dir))
     p0 = D.indexed(kept, "alpha", _levels(spark, data_dir), "provider", "provider").select(
-        "run_id", "provider", inv_logit("value").alias("p0")
+        "run_id", "provider", *TIE, inv_logit("value").alias("p0")
     )
-    q = exact_quantiles(p0, ["run_id", "provider"], "p0", {"q025": 0.025, "q975": 0.975})
+    q = exact_quantiles(p0, ["run_id", "provider"], "p0", {"q025": 0.025, "q975": 0.975}, tiebreak=TIE)
     mean = p0.groupBy("run_id", "provider").agg(F.avg("p0").alias("mean"))
     return mean.join(q, ["run_id", "provider"]).select("run_id", "provider", "mean", "q025", "q975")

@@ -175,3 +175,14 @@ def test_quadratic_fit_exact(spark):
     for r in D.quadratic_fit(df, ["g"], "x", "y").collect():
         assert math.isclose(r.fitted, r.y, rel_tol=1e-9, abs_tol=1e-9)
         assert r.se < 1e-6
+
+
+def test_equal_values_spread_with_tiebreak(spark):
+    df = spark.range(0, 4000).select(F.lit(1).alias("g"), F.lit(7.0).alias("value"), F.col("id").alias("draw"))
+    ranked = group_positions(df, ["g"], ["value", "draw"], partitions=9)
+    spread = ranked.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert spread > 1
+    assert ranked.agg(F.count_distinct("pos"), F.max("pos")).first() == (4000, 4000)
+    q = exact_quantiles(df, ["g"], "value", {"m": 0.5}, tiebreak=("draw",)).first()
+    h = hpd_interval(df, ["g"], "value", 0.95, tiebreak=("draw",)).first()
+    assert q.m == 7.0 and (h.lower, h.upper) == (7.0, 7.0)
