@@ -248,7 +248,7 @@ def approx_draw_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 
 def _nonzero_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    pop = population(spark, data_dir)
+    pop = population(spark, data_dir, check_unique=True)
     return pop.select("area", F.when(F.col("human_pop") != 0, F.col("human_pop")).alias("human_pop"))
 
 
@@ -295,8 +295,8 @@ def area_abundance_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("postcode_area").alias("area"))
         .agg(F.count(F.lit(1)).alias("raw_data"))
     )
-    est = estimates(spark, data_dir).select("area", "previous_estimate")
-    pop = population(spark, data_dir)
+    est = estimates(spark, data_dir, check_unique=True).select("area", "previous_estimate")
+    pop = population(spark, data_dir, check_unique=True)
     return (
         _mean_and_hpd(spark, data_dir)
         .join(raw, "area", "left")
@@ -317,7 +317,7 @@ def area_abundance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model estimate and HPD interval against the previous estimate: the gap from the
     identity line and whether the interval covers the previous value."""
-    est = estimates(spark, data_dir).select("area", "previous_estimate")
+    est = estimates(spark, data_dir, check_unique=True).select("area", "previous_estimate")
     prev = F.col("previous_estimate")
     return (
         _mean_and_hpd(spark, data_dir)
@@ -337,7 +337,7 @@ def estimate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def human_pop_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quadratic least-squares trend of posterior mean abundance on human population, per run."""
     means = _area_draws(spark, data_dir).groupBy(*AREA_KEYS).agg(F.avg("value").alias("y"))
-    data = means.join(population(spark, data_dir), "area").select(*AREA_KEYS, F.col("human_pop").cast("double").alias("x"), "y")
+    data = means.join(population(spark, data_dir, check_unique=True), "area").select(*AREA_KEYS, F.col("human_pop").cast("double").alias("x"), "y")
     return D.quadratic_fit(data, ["run_id"], "x", "y", carry=["area"])
 
 

@@ -18,7 +18,8 @@ class RepeatedLookupKey(ValueError):
 
 
 def require_unique(df: DataFrame, key: str, what: str) -> DataFrame:
-    """Fail when ``key`` repeats in ``df``; attaching by key would otherwise fan out rows."""
+    """Fail when ``key`` repeats in ``df``; attaching by key would otherwise fan out rows.
+    Lookups are attached by key, never by position, and must be unique in it."""
     repeated = df.groupBy(key).count().where(F.col("count") > 1).limit(3).collect()
     if repeated:
         raise RepeatedLookupKey(f"{what}: repeated {key} {[r[key] for r in repeated]}")

@@ -186,3 +186,13 @@ def test_equal_values_spread_with_tiebreak(spark):
     q = exact_quantiles(df, ["g"], "value", {"m": 0.5}, tiebreak=("draw",)).first()
     h = hpd_interval(df, ["g"], "value", 0.95, tiebreak=("draw",)).first()
     assert q.m == 7.0 and (h.lower, h.upper) == (7.0, 7.0)
+
+
+def test_repeated_lookup_label_fails(spark, scratch):
+    from tallyho.sources.lookups import RepeatedLookupKey, population
+
+    spark.createDataFrame([("AB", "10"), ("AB", "12")], "area_label string, human_population_2011 string").write.parquet(
+        f"{scratch}/area_population.parquet"
+    )
+    with pytest.raises(RepeatedLookupKey):
+        population(spark, scratch, check_unique=True)
