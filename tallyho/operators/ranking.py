@@ -30,7 +30,8 @@ def group_positions(
 ) -> DataFrame:
     """Add ``pos``, the 1-based position of each row in its group sorted by ``order``,
     and ``size``, the group's row count. Rows tied in ``order`` get distinct
-    positions in arbitrary order."""
+    positions in arbitrary order. Group keys must be non-null (rows are matched
+    back to their spans with an equi-join on them)."""
     spark = df.sparkSession
     p = partitions or shuffle_partitions(spark)
     ordered = df.repartitionByRange(p, *[F.col(c) for c in keys + order]).sortWithinPartitions(*(keys + order))
@@ -145,7 +146,7 @@ def group_cumulative_sum(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out``, the running sum of ``weight`` within each group in ``order``
-    (current row included), again by a global range sort: a running window over
+    (current row included; group keys non-null), again by a global range sort: a running window over
     (range partition, group) is bounded by the partition size, and the weight of
     the group in earlier partitions is added from a small table of spans."""
     spark = df.sparkSession
