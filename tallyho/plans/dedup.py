@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from tallyho.functions.records import has_status_conflict, record_order
 from tallyho.operators import dedup as ops
 from tallyho.operators.components import connected_components
 from tallyho.operators.grid import grid, zero_filled
@@ -165,3 +166,24 @@ def alias_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chipless_identity_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.chipless_identity_collisions(read_records(spark, data_dir))
+
+
+def cluster_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters whose records disagree on status: survivor, size, the sorted distinct
+    non-null statuses, whether any status is missing, and the merged status, so the
+    rule that a recorded death wins can be reviewed before the register is used."""
+    records, labels = _clustered(spark, data_dir)
+    status = F.col("status")
+    grouped = records.join(labels, "record_id").groupBy("label").agg(
+        F.min_by("record_id", record_order()).alias("survivor_id"),
+        F.count(F.lit(1)).alias("members"),
+        F.sort_array(F.collect_set(status)).alias("statuses"),
+        F.max(status.isNull()).alias("null_status"),
+        F.max((status == F.lit("Dead")).cast("int")).alias("__dead"),
+        F.min_by(status, F.when(status.isNotNull(), record_order())).alias("__first"),
+        has_status_conflict("status").alias("__conflict"),
+    )
+    merged = F.when(F.col("__dead") == 1, F.lit("Dead")).otherwise(F.col("__first"))
+    return grouped.where("__conflict").select(
+        "survivor_id", "members", "statuses", "null_status", merged.alias("merged_status")
+    )

@@ -86,3 +86,25 @@ def test_provider_summary_and_area_counts(spark, raw):
     tally = want.dropna(subset=["postcode_area", "provider"]).groupby(["postcode_area", "provider"]).size()
     for r in counts.itertuples():
         assert r.n == tally.get((r.area, r.provider), 0)
+
+
+def test_cluster_status_audit_matches_union_find(spark, raw):
+    data_dir, pdf = raw
+    got = dedup.cluster_status_audit(spark, data_dir).toPandas().set_index("survivor_id")
+    label = clusters(pdf)
+    sparse = sparse_flags(pdf)
+    pdf = pdf.assign(label=pdf.record_id.map(label), sparse=pdf.record_id.map(sparse)).sort_values(["sparse", "record_id"])
+    want = {}
+    for _, grp in pdf.groupby("label"):
+        values = set(grp.status.dropna())
+        has_null = grp.status.isna().any()
+        if len(values) + int(has_null) < 2:
+            continue
+        merged_status = "Dead" if "Dead" in values else grp.status.dropna().iloc[0]
+        want[grp.record_id.iloc[0]] = (len(grp), sorted(values), bool(has_null), merged_status)
+    assert set(got.index) == set(want)
+    for sid, (members, statuses, has_null, merged_status) in want.items():
+        row = got.loc[sid]
+        assert (row.members, list(row.statuses), bool(row.null_status), row.merged_status) == (
+            members, statuses, has_null, merged_status
+        )
