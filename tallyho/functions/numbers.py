@@ -121,4 +121,5 @@ def precision(sd: Column | str) -> Column:
 
 
 def total(columns: list[Column]) -> Column:
+    """Sum of column expressions."""
     return reduce(lambda a, b: a + b, columns)

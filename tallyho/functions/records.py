@@ -12,6 +12,7 @@ YEAR_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def quoted(c: str) -> str:
+    """A column name quoted for use inside a SQL expression."""
     return "`" + c.replace("`", "``") + "`"
 
 
@@ -28,6 +29,7 @@ def row_struct(columns: list[str]) -> Column:
 
 
 def is_sparse(missing: Column | str = "missing", threshold: int = SPARSE_THRESHOLD) -> Column:
+    """Whether a record's missing-field count exceeds the sparse threshold."""
     m = F.col(missing) if isinstance(missing, str) else missing
     return m > threshold
 

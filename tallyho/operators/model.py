@@ -44,6 +44,7 @@ def _by_index(kept: DataFrame, bases: list[str]) -> DataFrame:
 
 
 def labelled_index(levels: DataFrame, dimension: str, label: str) -> DataFrame:
+    """(run_id, idx, <label>) of one level dimension."""
     return levels.where(F.col("dimension") == dimension).select("run_id", "idx", F.col("label").alias(label))
 
 
@@ -96,6 +97,7 @@ def model_cells(levels: DataFrame, counts: DataFrame, covariate: DataFrame) -> D
 
 
 def eta(effects: Column, provider: Column, z: Column) -> Column:
+    """Linear predictor alpha[j] + beta[j] z of a provider, looked up in a draw's effects map."""
     e = F.element_at(effects, provider)
     return e["alpha"] + e["beta"] * z
 

@@ -153,18 +153,22 @@ def records_to_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chip keys whose records disagree on status, for review before merging."""
     return ops.status_conflict_groups(read_records(spark, data_dir))
 
 
 def mark_chip_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with the size of its chip-key group; nothing is removed."""
     return ops.mark_chip_key_duplicates(read_records(spark, data_dir))
 
 
 def alias_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second-chip entries that break alias merging: self, swapped and colliding aliases."""
     return ops.alias_anomalies(read_records(spark, data_dir))
 
 
 def chipless_identity_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identities whose chipless records sit at two or more postcodes."""
     return ops.chipless_identity_collisions(read_records(spark, data_dir))
 
 

@@ -68,6 +68,7 @@ def area_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posterior_mean_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posterior mean abundance and draw count per model area."""
     return _area_draws(spark, data_dir).groupBy(*AREA_KEYS).agg(
         F.avg("value").alias("posterior_mean"), F.count(F.lit(1)).alias("draws")
     )
@@ -87,6 +88,7 @@ def hpd_interval_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convergence_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R-hat and effective sample size per parameter across chains."""
     return D.convergence(D.retained(_draws(spark, data_dir)), PARAMETER_KEYS)
 
 

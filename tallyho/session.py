@@ -37,4 +37,5 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, used as the default range-partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

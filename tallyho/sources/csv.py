@@ -45,11 +45,13 @@ _READ = {
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write headed CSV with the lossless options above."""
     df.write.mode(mode).options(**_WRITE).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read CSV written by ``write_csv`` with an explicit schema."""
     return spark.read.schema(schema).options(**_READ).csv(path)
 
 
@@ -70,6 +72,7 @@ def write_labelled(df: DataFrame, path: str, label: str, mode: str = "errorifexi
 
 
 def read_labelled(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a matrix or summary written by ``write_labelled``."""
     return read_csv(spark, path, schema)
 
 

@@ -60,6 +60,7 @@ def window_partials(batch: DataFrame) -> DataFrame:
 
 
 def window_table(partials: DataFrame) -> DataFrame:
+    """Merge window partials into (window_start, area, records, late)."""
     return partials.groupBy("window_start", "area").agg(
         F.sum("records").cast("long").alias("records"), F.sum("late").cast("long").alias("late")
     )
