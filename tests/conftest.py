@@ -47,7 +47,11 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_root(), "odd")
+    """Small tables full of nulls, repeated rows and repeated keys, when present beside the others."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
 
 
 @pytest.fixture()
