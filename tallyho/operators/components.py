@@ -1,15 +1,18 @@
 """Connected components of records linked through shared keys.
 
-Links are given as memberships (node, key...): every node holding the same key
-is linked. Each key group becomes a star on its lowest node (``hub``), found by
-a grouped ``min`` that combines map-side, so a key held by a third of all rows
-never lands whole in one task. Labels then shrink by min-label propagation
-through the stars plus pointer jumping (a label takes its label's label), which
-halves long chains each round. Every round is a few equi-joins and grouped
-minimums on long columns; a hot hub or root only makes one side of a join
-skewed, which adaptive execution splits. The label table is checkpointed each
-round to cut lineage, and the loop stops when the sum of labels, which can only
-decrease, stays the same.
+Links are given as memberships (node, key...): every node holding the same key is
+linked. Each key group becomes a star on its lowest node (``hub``), found by a
+grouped ``min`` that combines map-side, so a key held by a third of all rows never
+lands whole in one task.
+
+Components come from alternating two rewrites of the edge list until it stops
+changing. *Large star* links every higher neighbour of a node to the lowest node
+around it; *small star* links the node and its lower neighbours to the lowest of
+them. Neither adds edges nor splits a component, and long chains shrink
+geometrically, so the number of rounds grows with the logarithm of their length.
+Each round is two grouped minimums and two equi-joins on pairs of longs; a hot node
+only skews one side of a join, which adaptive execution splits. Edges are
+checkpointed each round to cut lineage.
 """
 
 from __future__ import annotations
@@ -21,41 +24,49 @@ from tallyho.operators.joins import join_null_safe
 from tallyho.session import checkpoint_root
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    pass
-
-
 def star_edges(memberships: DataFrame, node: str, keys: list[str]) -> DataFrame:
     """(node, hub) for every membership, hub being the lowest node holding the same key."""
     hubs = memberships.groupBy(*keys).agg(F.min(node).alias("hub"))
     return join_null_safe(memberships, hubs, keys).select(F.col(node).alias("node"), "hub").distinct()
 
 
-def _label_sum(labels: DataFrame) -> int:
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+def _large_star(edges: DataFrame) -> DataFrame:
+    around = edges.select(F.explode(F.array(F.struct("node", "hub"), F.struct(F.col("hub").alias("node"), F.col("node").alias("hub")))).alias("e")).select("e.*")
+    lowest = around.groupBy("node").agg(F.min("hub").alias("low")).select("node", F.least("node", "low").alias("low"))
+    return around.where("hub > node").join(lowest, "node").select(F.col("hub").alias("node"), F.col("low").alias("hub")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("node").agg(F.min("hub").alias("low"))
+    others = edges.join(lowest, "node").where("hub <> low").select(F.col("hub").alias("node"), F.col("low").alias("hub"))
+    return others.union(lowest.select("node", F.col("low").alias("hub"))).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    mixed = F.xxhash64("node", "hub").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(mixed)).first())
+
+
+def component_labels(edges: DataFrame, on_round=None) -> DataFrame:
+    """(node, label) for every node of the links (node, hub), two longs; label is the lowest node
+    of its component. Links of a node to itself only make it appear. ``on_round`` is called
+    after each round."""
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct().checkpoint()
+    links = edges.where("node <> hub")
+    before = _fingerprint(links)
+    while before[0]:
+        links = _small_star(_large_star(links)).checkpoint()
+        now = _fingerprint(links)
+        if on_round:
+            on_round()
+        if now == before:
+            break
+        before = now
+    nodes = edges.select(F.explode(F.array("node", "hub")).alias("node")).select("node", F.col("node").alias("hub"))
+    return nodes.union(links).groupBy("node").agg(F.min("hub").alias("label"))
 
 
-def connected_components(
-    memberships: DataFrame, node: str, keys: list[str], max_rounds: int = 200
-) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, keys: list[str]) -> DataFrame:
     """(node, label) for every node in ``memberships``; label is the lowest node of its component."""
-    checkpoint_root(memberships.sparkSession)
-    edges = star_edges(memberships, node, keys).checkpoint()
-    # Initial labels are cheap to derive from the checkpointed edges, so they are not
-    # materialised; the first round's result is always compared with the second's.
-    labels = edges.groupBy("node").agg(F.min("hub").alias("label"))
-    labels = labels.select("node", F.least("node", "label").alias("label"))
-    previous = None
-    for _ in range(max_rounds):
-        hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        via_hubs = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("label"))
-        parents = via_hubs.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = via_hubs.join(parents, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        labels = jumped.checkpoint()
-        current = _label_sum(labels)
-        if current == previous:
-            return labels
-        previous = current
-    raise ComponentsDidNotConverge(f"labels still changing after {max_rounds} rounds")
+    return component_labels(star_edges(memberships, node, keys))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyho.session import shuffle_partitions
+from tallyho.session import checkpoint_root, shuffle_partitions
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -31,8 +31,12 @@ def group_positions(
     """Add ``pos``, the 1-based position of each row in its group sorted by ``order``,
     and ``size``, the group's row count. Rows tied in ``order`` get distinct
     positions in arbitrary order. Group keys must be non-null (rows are matched
-    back to their spans with an equi-join on them)."""
+    back to their spans with an equi-join on them).
+
+    The numbered rows are checkpointed: both branches below must see the same
+    partition boundaries, which Spark samples anew each time it sorts."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     p = partitions or shuffle_partitions(spark)
     ordered = df.repartitionByRange(p, *[F.col(c) for c in keys + order]).sortWithinPartitions(*(keys + order))
     mid = F.monotonically_increasing_id()
@@ -40,7 +44,7 @@ def group_positions(
         "*",
         F.shiftright(F.col("__mid"), _LOCAL_BITS).alias("__part"),
         F.col("__mid").bitwiseAND(F.lit(_LOCAL_MASK)).alias("__local"),
-    ).drop("__mid")
+    ).drop("__mid").checkpoint()
     spans = tagged.groupBy("__part", *keys).agg(
         F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
@@ -150,11 +154,12 @@ def group_cumulative_sum(
     (range partition, group) is bounded by the partition size, and the weight of
     the group in earlier partitions is added from a small table of spans."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     p = partitions or shuffle_partitions(spark)
     ordered = df.repartitionByRange(p, *[F.col(c) for c in keys + order])
     tagged = ordered.withColumn("__part", F.spark_partition_id())
     local = Window.partitionBy("__part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    tagged = tagged.withColumn("__local", F.sum(weight).over(local))
+    tagged = tagged.withColumn("__local", F.sum(weight).over(local)).checkpoint()
     spans = tagged.groupBy("__part", *keys).agg(F.sum(weight).alias("__w"))
     by_group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     before = by_group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
