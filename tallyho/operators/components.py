@@ -33,7 +33,7 @@ def star_edges(memberships: DataFrame, node: str, keys: list[str]) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     around = edges.select(F.explode(F.array(F.struct("node", "hub"), F.struct(F.col("hub").alias("node"), F.col("node").alias("hub")))).alias("e")).select("e.*")
     lowest = around.groupBy("node").agg(F.min("hub").alias("low")).select("node", F.least("node", "low").alias("low"))
-    return around.where("hub > node").join(lowest, "node").select(F.col("hub").alias("node"), F.col("low").alias("hub")).distinct()
+    return around.where("hub > node").join(lowest, "node").select(F.col("hub").alias("node"), F.col("low").alias("hub"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
