@@ -193,13 +193,14 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     regions = saved(_regions(distinct.select(F.col("hub").alias("doc_id"), "signature")), "near-duplicate-places")
     sets = saved(_sets(docs, regions, shingle_words), "near-duplicate-sets")
     links = saved(copies, "near-duplicate-links")
-    labels = component_labels(links)
-    for trees in ("tree = 0", "tree between 1 and 3", "tree > 3"):
+    labels = links.withColumnRenamed("hub", "label")  # each copy hangs on its first
+    for trees in ("tree < 2", "tree >= 2"):
         rows = _apart(_blocks(regions.where(trees)), labels, "block").withColumn("outside", F.lit(True))
         links = saved(links.union(_confirmed(rows.select("block", "doc_id", "component", "outside"), sets, percent)), "near-duplicate-links")
         labels = component_labels(links).checkpoint()
-    rest = _confirmed(_rest(regions, labels).select("block", "doc_id", "component", "outside"), sets, percent)
-    labels = component_labels(links.union(rest))
+    rest = saved(_confirmed(_rest(regions, labels).select("block", "doc_id", "component", "outside"), sets, percent), "near-duplicate-links")
+    if not rest.isEmpty():
+        labels = component_labels(links.union(rest))
     found = sketches.select("doc_id", "n_shingles").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("label", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id").isNull() | (component == F.col("doc_id"))).alias("kept"))
