@@ -29,6 +29,7 @@ from tallyho.operators.components import connected_components
 from tallyho.operators.joins import join_null_safe
 from tallyho.operators.ranking import keep_first_rows
 from tallyho.schemas import IDENTITY_COLUMNS, PAYLOAD_COLUMNS, RECORD_COLUMNS
+from tallyho.session import checkpoint_root
 
 B = IDENTITY_COLUMNS
 CHIP_KEY = B + ["chip"]
@@ -125,6 +126,7 @@ def postcode_merge_literal(rows: DataFrame) -> DataFrame:
 
 def literal_phases(records: DataFrame) -> dict[str, DataFrame]:
     """Outputs of the four literal phases, keyed by phase name."""
+    checkpoint_root(records.sparkSession)
     p1 = exact_copy_removal(records)
     # Phase 2 on the raw records equals phase 2 after phase 1: exact copies share
     # their chip key and status, and a key's first record is never a later copy.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyho.functions import numbers as N
 from tallyho.operators.draws import DRAW_KEYS, SD_PARAMETERS, split_parameter
 from tallyho.operators.ranking import group_cumulative_sum
+from tallyho.session import checkpoint_root
 
 NEG_INF = float("-inf")
 # Abundance support beyond the largest count, in Poisson standard deviations.
@@ -131,18 +132,27 @@ def _all_or_null(term: Column) -> Column:
     return F.when(F.count(F.lit(1)) == F.count(term), F.sum(term))
 
 
-def log_prior(kept: DataFrame) -> DataFrame:
+def _complete(part: DataFrame, levels: DataFrame, dimension: str, value: str) -> DataFrame:
+    """``part`` with ``value`` null where the draw lacks an index that its run has in ``dimension``."""
+    expected = levels.where(F.col("dimension") == dimension).groupBy("run_id").agg(F.countDistinct("idx").alias("__expected"))
+    whole = F.col("__expected").isNull() | (F.col("__n") == F.col("__expected"))
+    return part.join(expected, "run_id", "left").withColumn(value, F.when(whole, F.col(value))).drop("__n", "__expected")
+
+
+def log_prior(kept: DataFrame, levels: DataFrame) -> DataFrame:
     """(run_id, chain, iteration, logprior): the model's prior log-density of each draw;
-    null when a needed parameter is absent."""
+    null when a parameter of any area or provider in the run's ``levels`` is absent."""
     sds = scalar_values(kept)
     areas = area_values(kept).join(sds, DRAW_KEYS, "left")
     area_term = N.poisson_log_pmf(F.col("N"), F.col("lam")) + N.normal_log_pdf(F.col("mu"), F.col("sd_olre"))
-    area_part = areas.groupBy(*DRAW_KEYS).agg(_all_or_null(area_term).alias("__areas"))
+    area_part = areas.groupBy(*DRAW_KEYS).agg(_all_or_null(area_term).alias("__areas"), F.countDistinct("idx").alias("__n"))
+    area_part = _complete(area_part, levels, "area", "__areas")
     provs = provider_values(kept).join(sds, DRAW_KEYS, "left")
     prov_term = N.normal_log_pdf(F.col("alpha"), F.col("sd_p_intercept")) + N.normal_log_pdf(
         F.col("beta"), F.col("sd_p_slope")
     )
-    prov_part = provs.groupBy(*DRAW_KEYS).agg(_all_or_null(prov_term).alias("__providers"))
+    prov_part = provs.groupBy(*DRAW_KEYS).agg(_all_or_null(prov_term).alias("__providers"), F.countDistinct("idx").alias("__n"))
+    prov_part = _complete(prov_part, levels, "provider", "__providers")
     sd_term = N.total([N.uniform_log_pdf(F.col(s.replace(".", "_")), 0.0, 2.0) for s in SD_PARAMETERS])
     sd_part = sds.select(*DRAW_KEYS, sd_term.alias("__sds"))
     draws = kept.select(*DRAW_KEYS).distinct()
@@ -245,6 +255,7 @@ def conditional_abundance(cells: DataFrame, rates: DataFrame, effects: DataFrame
     base = base.withColumn(
         "n_max", F.col("n_min") + F.floor(lam + F.lit(float(SUPPORT_SDS)) * F.sqrt(lam)).cast("long")
     )
+    checkpoint_root(base.sparkSession)
     # Each stage is materialised (one row per area) so that later folds read the
     # previous stage's result instead of re-evaluating its fold inline.
     base = base.withColumn(

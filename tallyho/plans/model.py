@@ -53,8 +53,8 @@ def count_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_prior_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior log-density of each retained draw."""
-    kept = retained(read_table(spark, data_dir, "posterior_draws"))
-    return M.log_prior(kept)
+    kept, lv = _inputs(spark, data_dir)
+    return M.log_prior(kept, lv)
 
 
 def log_posterior_per_draw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tallyho.functions.records import is_sparse, missing_count
 from tallyho.schemas import PAYLOAD_COLUMNS
 from tallyho.session import fresh_dir
-from tallyho.streaming.feed import one_attempt_per_batch, record_stream, run_available, utc_day, write_batch
+from tallyho.streaming.feed import MICROS_PER_DAY, committed_batches, run_available, stored_records, utc_day, write_batch
 
 WINDOW = "7 days"
-LATE_AFTER = "14 days"
+LATE_AFTER_DAYS = 14
 
 
 def intake_partials(batch: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def intake_table(partials: DataFrame) -> DataFrame:
 def window_partials(batch: DataFrame) -> DataFrame:
     """(window_start, area, records, late) for one batch; rows without an event time are skipped."""
     w = F.window("registered_on", WINDOW)
-    late = F.col("received_at") > F.col("w.end") + F.expr(f"INTERVAL {LATE_AFTER}")
+    # In exact time: a day across a clock change still has 24 hours.
+    late = F.unix_micros("received_at") > F.unix_micros("w.end") + F.lit(LATE_AFTER_DAYS * MICROS_PER_DAY)
     return (
         batch.where(F.col("registered_on").isNotNull())
         .select(w.alias("w"), F.col("postcode_area").alias("area"), "received_at")
@@ -73,14 +74,13 @@ def run_partials(stream: DataFrame, reduce, sink: str, checkpoint: str) -> None:
 
 def _stream_job(spark: SparkSession, data_dir: str, label: str, reduce, merge, out_dir: str | None) -> DataFrame:
     root = out_dir or fresh_dir(spark, label)
-    stream = record_stream(spark, data_dir, file_glob="pet_records.parquet")
-    run_partials(stream, reduce, f"{root}/partials", f"{root}/checkpoint")
+    run_partials(stored_records(spark, data_dir), reduce, f"{root}/partials", f"{root}/checkpoint")
     return merge(read_partials(spark, f"{root}/partials"))
 
 
 def read_partials(spark: SparkSession, sink: str) -> DataFrame:
     """The partial aggregates of every batch, one attempt each."""
-    return one_attempt_per_batch(spark.read.parquet(sink)).drop("batch_id")
+    return committed_batches(spark, sink).drop("batch_id")
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
