@@ -168,7 +168,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", output: s
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([b"".join(encoder(vocabulary).encode(t or "")) for t in texts.to_pylist()], pa.binary())
+        return pa.array((b"".join(encoder(vocabulary).encode(t.as_py() or "")) for t in texts), pa.binary())
 
     return docs.withColumn(output, encode(F.col(text)))
 
@@ -179,8 +179,8 @@ def decode_texts(docs: DataFrame, vocabulary: str, ids: str = "token_ids", outpu
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
         step = 1 << 16
-        views = ((v or b"") for v in packed.to_pylist())
-        return pa.array(["".join(decoder(vocabulary).decode(v[i : i + step] for i in range(0, len(v), step))) for v in views], pa.string())
+        values = (v.as_py() or b"" for v in packed)
+        return pa.array(("".join(decoder(vocabulary).decode(v[i : i + step] for i in range(0, len(v), step))) for v in values), pa.string())
 
     return docs.withColumn(output, decode(F.col(ids)))
 

@@ -157,7 +157,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", output: s
 
     @F.arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(list(counter(vocabulary).count(texts.to_pylist())), pa.int64())
+        return pa.array(counter(vocabulary).count(t.as_py() for t in texts), pa.int64())
 
     return docs.withColumn(output, tokens(F.col(text)))
 
