@@ -45,7 +45,7 @@ def record_order(sparse: str = "sparse", record_id: str = "record_id") -> Column
     return F.struct(F.col(sparse).alias("sparse"), F.col(record_id).alias("record_id"))
 
 
-def has_status_conflict(status: str = "status") -> Column:
+def has_several_values(status: str = "status") -> Column:
     """Aggregate: two or more distinct status values in the group, null counted as one."""
     s = F.col(status)
     distinct_values = F.min(s) != F.max(s)

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.functions.records import has_status_conflict, is_sparse, missing_count, quoted, record_order, row_struct
+from tallyho.functions.records import has_several_values, is_sparse, missing_count, quoted, record_order, row_struct
 from tallyho.operators.components import connected_components
 from tallyho.operators.joins import join_null_safe
 from tallyho.operators.ranking import keep_first_rows
@@ -55,7 +55,7 @@ def _first_per_key(df: DataFrame, keys: list[str], order: Column, conflict_statu
     cols = df.columns
     agg = [F.min_by(_row(cols), order).alias("__r")]
     if conflict_status:
-        agg.append(has_status_conflict("status").alias("__conflict"))
+        agg.append(has_several_values("status").alias("__conflict"))
     grouped = df.groupBy(*keys).agg(*agg)
     if not conflict_status:
         return grouped.select("__r.*")
@@ -340,7 +340,7 @@ def status_conflict_groups(records: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("records"),
             F.sort_array(F.collect_set(status)).alias("statuses"),
             F.max(status.isNull()).alias("null_status"),
-            has_status_conflict("status").alias("__conflict"),
+            has_several_values("status").alias("__conflict"),
         )
         .where("__conflict")
         .drop("__conflict")

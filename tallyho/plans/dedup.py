@@ -7,11 +7,16 @@ See ``tallyho.operators.dedup`` for both readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import unicodedata
+from functools import reduce
+from operator import and_
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from tallyho.functions.records import has_status_conflict, record_order
+from tallyho.functions.records import has_several_values, record_order
 from tallyho.operators import dedup as ops
 from tallyho.operators.components import connected_components
 from tallyho.operators.grid import grid, zero_filled
@@ -144,7 +149,14 @@ def provider_merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_to_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge raw records, then count survivors per (area, provider), zero cells included."""
     records, labels = _clustered(spark, data_dir)
-    survivors = ops.merge_clusters(records, labels).select(F.col("postcode_area").alias("area"), "provider").cache()
+    first = F.min_by(F.struct("postcode_area", "provider"), record_order())
+    survivors = (
+        records.join(labels, "record_id")
+        .groupBy("label")
+        .agg(first.alias("first"))
+        .select(F.col("first.postcode_area").alias("area"), "first.provider")
+        .checkpoint()
+    )
     counts = (
         survivors.where(F.col("area").isNotNull() & F.col("provider").isNotNull())
         .groupBy("area", "provider")
@@ -186,9 +198,64 @@ def cluster_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(status.isNull()).alias("null_status"),
         F.max((status == F.lit("Dead")).cast("int")).alias("__dead"),
         F.min_by(status, F.when(status.isNotNull(), record_order())).alias("__first"),
-        has_status_conflict("status").alias("__conflict"),
+        has_several_values("status").alias("__conflict"),
     )
     merged = F.when(F.col("__dead") == 1, F.lit("Dead")).otherwise(F.col("__first"))
     return grouped.where("__conflict").select(
         "survivor_id", "members", "statuses", "null_status", merged.alias("merged_status")
     )
+
+
+def capture_recapture_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower bound on each area's dogs, those that no provider reported included.
+
+    A dog is captured once by each provider that reports it. The bias-corrected Chao2
+    estimator infers the unseen dogs from those captured once and twice."""
+    records, labels = _clustered(spark, data_dir)
+    providers = read_records(spark, data_dir).select(F.count_distinct("provider").cast("double")).scalar()
+    dogs = records.join(labels, "record_id").groupBy("label").agg(
+        F.min_by("postcode_area", record_order()).alias("area"), F.size(F.collect_set("provider")).alias("captures")
+    )
+    counts = dogs.where(F.col("area").isNotNull()).groupBy("area").agg(
+        F.count(F.lit(1)).alias("dogs"),
+        F.count(F.when(F.col("captures") == 1, 1)).alias("f1"),
+        F.count(F.when(F.col("captures") == 2, 1)).alias("f2"),
+    )
+    f1, f2 = F.col("f1"), F.col("f2")
+    unseen = (providers - 1) / providers * f1 * (f1 - 1) / (2 * (f2 + 1))
+    return counts.select("area", "dogs", "f1", "f2", (F.col("dogs") + unseen).alias("estimate"))
+
+
+def _plain_chip(chip: Column) -> Column:
+    return F.upper(F.regexp_replace(chip, r"(?U)\s+", ""))
+
+
+@F.pandas_udf(BooleanType())
+def _spelled_alike(values: pd.Series) -> pd.Series:
+    """Whether texts are equal apart from case, white space and accents."""
+
+    def plain(text: str) -> str:
+        letters = unicodedata.normalize("NFD", text)
+        return "".join(c for c in letters if not (unicodedata.combining(c) or c.isspace())).casefold()
+
+    return values.map(lambda texts: len({plain(t) for t in texts}) <= 1)
+
+
+def residual_chip_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Microchips that several merged dogs still share, with the identity fields that kept
+    the dogs apart and whether these differ in spelling only."""
+    merged = dedup_records(spark, data_dir)
+    chips = F.array_distinct(F.transform(F.array_compact(F.array("chip", "chip2")), _plain_chip))
+    held = merged.select("record_id", *ops.B, F.explode(chips).alias("plain")).where(F.col("plain") != "")
+    shared = held.groupBy("plain").agg(
+        F.count(F.lit(1)).alias("dogs"),
+        F.sort_array(F.collect_list("record_id")).alias("record_ids"),
+        *[F.collect_set(c).alias(c) for c in ops.B],
+        *[has_several_values(c).alias(f"{c}_differs") for c in ops.B],
+        *[F.max(F.col(c).isNull()).alias(f"{c}_missing") for c in ops.B],
+    ).where(F.col("dogs") >= 2)
+    differs = F.array_compact(F.array(*[F.when(F.col(f"{c}_differs"), F.lit(c)) for c in ops.B]))
+    alike = [~F.col(f"{c}_differs") | (~F.col(f"{c}_missing") & _spelled_alike(c)) for c in ops.B]
+    return shared.select(
+        F.col("plain").alias("chip"), "dogs", "record_ids", differs.alias("differs"), reduce(and_, alike).alias("spelling_only")
+    )

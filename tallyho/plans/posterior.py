@@ -140,22 +140,22 @@ def point_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_runs(draws: DataFrame) -> DataFrame:
-    """Runs without conflicting (chain, iteration, parameter) keys; others are not summarised."""
-    conflicts = (
-        draws.distinct()
-        .groupBy("run_id", "chain", "iteration", "parameter")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
+def conflicting_runs(draws: DataFrame) -> DataFrame:
+    """(run_id) of runs in which a (chain, iteration, parameter) key holds different values."""
+    return (
+        draws.groupBy("run_id", "chain", "iteration", "parameter")
+        .agg(F.min("value").alias("__low"), F.max("value").alias("__high"))
+        .where(F.col("__low") != F.col("__high"))
         .select("run_id")
         .distinct()
     )
-    return draws.select("run_id").distinct().join(conflicts, "run_id", "left_anti")
 
 
 def posterior_summary(draws: DataFrame) -> DataFrame:
-    """Mean, sd, five quantiles and convergence of every parameter's retained draws."""
-    kept = D.retained(draws).join(clean_runs(draws), "run_id", "left_semi")
+    """Mean, sd, five quantiles and convergence of every parameter's retained draws.
+
+    Runs with conflicting draws are left out; ``validate_draws`` reports them."""
+    kept = D.retained(draws).join(conflicting_runs(draws), "run_id", "left_anti")
     q = exact_quantiles(
         kept, PARAMETER_KEYS, "value", {"q025": 0.025, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q975": 0.975}, tiebreak=TIE
     )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators.grid import grid, zero_filled
-from tallyho.operators.ranking import group_positions
+from tallyho.operators.ranking import group_cumulative_sum, group_positions
 from tallyho.schemas import REGISTER_CATEGORIES
 from tallyho.session import fresh_dir
 from tallyho.sources.csv import read_labelled, write_labelled
@@ -17,6 +17,11 @@ MODEL_PROVIDERS = [f"S{i:02d}" for i in range(1, 12)]
 
 COHORT_MAX_AGE = 18.3
 
+# Dogs without a death are known to be alive on the day of the extract.
+EXTRACT_DATE = "2020-09-16"
+# The lifespan limit is the age that this share of dogs outlives.
+SURVIVAL_LIMIT = 0.05
+
 
 def _keyed(register: DataFrame) -> DataFrame:
     return register.where(F.col("postcode_area").isNotNull() & F.col("provider").isNotNull())
@@ -112,3 +117,37 @@ def encode_register_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = pairs.where(F.col("level").isNotNull()).groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("records"))
     coded = group_positions(levels, ["column_name"], ["level"], pos="code")
     return coded.select("column_name", "level", F.col("code").cast("int").alias("code"), "records")
+
+
+def lifespan_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-limit survival of register dogs by age in days, one row per age at which a dog died.
+
+    Dogs still alive leave the sample at the date of the extract. ``is_limit`` marks the
+    first age by which 95% have died. Rows without two real dates in order are skipped."""
+    birth, end = _real_date("date_of_birth"), _real_date("termination_date")
+    dead = F.col("status") == "Dead"
+    leaves = F.when(dead, end).when(F.col("status") == "Alive", F.lit(EXTRACT_DATE).cast("date"))
+    ages = (
+        read_register(spark, data_dir)
+        .select(F.date_diff(leaves, birth).alias("age_days"), dead.alias("dead"))
+        .where(F.col("age_days") >= 0)
+        .groupBy("age_days")
+        .agg(F.count(F.lit(1)).alias("leaving"), F.count(F.when(F.col("dead"), 1)).alias("deaths"))
+    )
+    so_far = group_cumulative_sum(ages, [], ["age_days"], "leaving", "so_far")
+    total = ages.select(F.sum("leaving")).scalar()
+    at_risk = so_far.where(F.col("deaths") > 0).select(
+        "age_days", (total - F.col("so_far") + F.col("leaving")).cast("long").alias("at_risk"), "deaths"
+    )
+    # The product is taken as a sum of logarithms; ln 0 is written out, as Spark's log gives null.
+    survived = F.when(F.col("deaths") < F.col("at_risk"), F.log1p(-F.col("deaths") / F.col("at_risk"))).otherwise(float("-inf"))
+    curve = group_cumulative_sum(at_risk.withColumn("log", survived), [], ["age_days"], "log", "log_survival")
+    curve = curve.select("age_days", "at_risk", "deaths", F.exp("log_survival").alias("survival"))
+    # Rounding in the logarithms must not move a survival of exactly the limit above it.
+    reached = F.col("survival") <= SURVIVAL_LIMIT * (1 + 1e-9)
+    limit = curve.where(reached).select(F.min("age_days")).scalar()
+    return curve.withColumn("is_limit", F.coalesce(F.col("age_days") == limit, F.lit(False)))
+
+
+def _real_date(c: str) -> Column:
+    return F.when(F.col(c).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col(c).try_cast("date"))

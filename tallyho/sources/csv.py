@@ -76,14 +76,22 @@ def read_labelled(spark: SparkSession, path: str, schema: StructType | str) -> D
     return read_csv(spark, path, schema)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t") -> DataFrame:
+def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> str:
+    """Write a headed, delimited text table (tab-separated by default)."""
+    df.write.options(**_WRITE, sep=sep).csv(path)
+    return path
+
+
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t", null_tokens: tuple[str, ...] = ("NA",)
+) -> DataFrame:
     """Read a headed, delimited text table (tab-separated by default).
 
-    ``NA`` and empty unquoted fields are null; quoted blank text stays ``""``.
+    Empty unquoted fields and text equal to one of ``null_tokens`` are null; quoted
+    blank text stays ``""``.
     """
-    opts = {**_READ, "sep": sep}
-    df = spark.read.schema(schema).options(**opts).csv(path)
-    return _null_tokens(df, ["NA"])
+    df = spark.read.schema(schema).options(**_READ, sep=sep).csv(path)
+    return _null_tokens(df, list(null_tokens))
 
 
 def read_lookup(spark: SparkSession, path: str, schema: StructType | str, null_tokens: tuple[str, ...] = ("", "NA")) -> DataFrame:
