@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from tallyho.functions import numbers as N
 from tallyho.operators.draws import DRAW_KEYS, SD_PARAMETERS, split_parameter
 from tallyho.operators.ranking import group_cumulative_sum
-from tallyho.session import checkpoint_root
+from tallyho.session import checkpoint_root, fresh_dir, shuffle_partitions
 
 NEG_INF = float("-inf")
 # Abundance support beyond the largest count, in Poisson standard deviations.
 SUPPORT_SDS = 10
-# Abundances whose log-weight is this far below the mode's are expanded no further:
-# each weighs under e^-60 of the mode, far below double precision of any sum.
-LOG_WEIGHT_SPAN = 60.0
+# Abundances that one row spreads into, so that a large area's support is shared by many tasks.
+SLICE = 10_000
 _BISECTION_STEPS = 64
 
 
@@ -205,20 +204,18 @@ def _rises(abundance: Column, lam: Column, cells: Column) -> Column:
     return (F.log(lam) - F.log(abundance) + fold) >= 0
 
 
-def _bisect(lo: Column, hi: Column, test: Callable[[Column], Column], true_moves_lo: bool) -> Column:
-    """Integer bisection between ``lo`` and ``hi`` for a monotone ``test``, as an array fold."""
+def _last(lo: Column, hi: Column, test: Callable[[Column], Column]) -> Column:
+    """The last whole number from ``lo`` and below ``hi`` up to which ``test`` holds, by bisection in an array fold."""
 
     def step(state, _):
         l, h = state["lo"], state["hi"]
         mid = F.shiftright(l + h, 1)
         go = (h - l) > 1
-        t = F.coalesce(test(mid), F.lit(False))
-        move_lo = go & (t if true_moves_lo else ~t)
-        move_hi = go & (~t if true_moves_lo else t)
-        return F.struct(F.when(move_lo, mid).otherwise(l).alias("lo"), F.when(move_hi, mid).otherwise(h).alias("hi"))
+        holds = F.coalesce(test(mid), F.lit(False))
+        return F.struct(F.when(go & holds, mid).otherwise(l).alias("lo"), F.when(go & ~holds, mid).otherwise(h).alias("hi"))
 
     start = F.struct(lo.cast("long").alias("lo"), hi.cast("long").alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTION_STEPS)), start, step)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTION_STEPS)), start, step)["lo"]
 
 
 def conditional_abundance(cells: DataFrame, rates: DataFrame, effects: DataFrame) -> DataFrame:
@@ -227,10 +224,9 @@ def conditional_abundance(cells: DataFrame, rates: DataFrame, effects: DataFrame
     ``rates``: (run_id, area, lam); ``effects``: (run_id, effects map). N runs from
     the largest count m to M = m + floor(lam + 10 sqrt(lam)), weighted by
     Poisson(N; lam) times the binomial likelihood of the area's counts (Royle's
-    N-mixture), computed in logs. The weight is log-concave in N, so its mode and
-    the band within ``LOG_WEIGHT_SPAN`` of it are found per area by bisection inside
-    an array fold; only that band is expanded into rows. The weight at M is
-    evaluated directly, so the reported tail weight is exact.
+    N-mixture), computed in logs relative to the mode. The weight is log-concave in N,
+    so bisection finds the mode. Every N of the support is weighed, in slices that
+    many tasks share.
     """
     base = (
         cells.where(F.col("z").isNotNull())
@@ -256,37 +252,19 @@ def conditional_abundance(cells: DataFrame, rates: DataFrame, effects: DataFrame
         "n_max", F.col("n_min") + F.floor(lam + F.lit(float(SUPPORT_SDS)) * F.sqrt(lam)).cast("long")
     )
     checkpoint_root(base.sparkSession)
-    # Each stage is materialised (one row per area) so that later folds read the
-    # previous stage's result instead of re-evaluating its fold inline.
-    base = base.withColumn(
-        "mode", _bisect(F.col("n_min"), F.col("n_max") + 1, lambda a: _rises(a, lam, cl), True)["lo"]
-    ).checkpoint()
-    base = (
-        base.withColumn("top", _log_weight(F.col("mode"), lam, cl))
-        .withColumn("tail_lw", _log_weight(F.col("n_max"), lam, cl))
-        .checkpoint()
-    )
-
-    def above(a: Column) -> Column:
-        return _log_weight(a, lam, cl) >= F.col("top") - F.lit(LOG_WEIGHT_SPAN)
-
-    base = (
-        base.withColumn("band_lo", _bisect(F.col("n_min") - 1, F.col("mode"), above, False)["hi"])
-        .withColumn("band_hi", _bisect(F.col("mode"), F.col("n_max") + 1, above, True)["lo"])
-        .checkpoint()
-    )
-    # Inside the band N >= every n_j, and the log-weight splits into per-area
-    # constants and one N-dependent sum:
+    # Materialised (one row per area), so that later folds read the mode instead of finding it again.
+    base = base.withColumn("mode", _last(F.col("n_min"), F.col("n_max") + 1, lambda a: _rises(a, lam, cl))).checkpoint()
+    # For N >= every n_j the log-weight splits into per-area constants and one N-dependent sum:
     #   lw(N) = ln Poisson(N; lam) + k ln N! - sum_j ln (N - n_j)! + C + N S,
     #   C = sum_j [n_j ln p_j - n_j ln(1 - p_j) - ln n_j!],  S = sum_j ln(1 - p_j).
-    # The sum over cells runs on exploded rows, in generated code.
-    consts = base.select(
+    base = base.select(
         "run_id",
         "area",
         "lam",
-        "top",
-        "band_lo",
-        "band_hi",
+        "n_min",
+        "n_max",
+        _log_weight(F.col("mode"), lam, cl).alias("top"),
+        _log_weight(F.col("n_max"), lam, cl).alias("tail_lw"),
         F.size("cells").alias("k"),
         F.aggregate(
             "cells",
@@ -295,25 +273,25 @@ def conditional_abundance(cells: DataFrame, rates: DataFrame, effects: DataFrame
         ).alias("C"),
         F.aggregate("cells", F.lit(0.0), lambda acc, c: acc + c["l1m"]).alias("S"),
         F.transform("cells", lambda c: c["n"]).alias("ns"),
-    )
-    support = consts.select(
-        "run_id", "area", "lam", "top", "k", "C", "S", "ns", F.explode(F.sequence("band_lo", "band_hi")).alias("abundance")
-    )
-    per_cell = support.select(
-        "run_id", "area", "lam", "top", "k", "C", "S", "abundance", F.explode("ns").alias("n")
-    )
-    summed = per_cell.groupBy("run_id", "area", "lam", "top", "k", "C", "S", "abundance").agg(
-        F.sum(N.log_factorial(F.col("abundance") - F.col("n"))).alias("__lf")
-    )
+    ).checkpoint()
+    # One term a provider, written out: the sum then runs in generated code, without a row per cell.
+    providers = base.agg(F.max("k")).first()[0] or 0
+    slices = base.withColumn("first", F.explode(F.sequence("n_min", "n_max", F.lit(SLICE).cast("long"))))
+    slices = slices.repartition(shuffle_partitions(base.sparkSession), "run_id", "area", "first")
+    support = slices.withColumn("abundance", F.explode(F.sequence("first", F.least(F.col("first") + (SLICE - 1), F.col("n_max")))))
     a = F.col("abundance")
+    unseen = [F.coalesce(N.log_factorial(a - F.get("ns", F.lit(j))), F.lit(0.0)) for j in range(providers)]
     lw = (
         N.poisson_log_pmf(a, F.col("lam"))
         + F.col("k") * N.log_factorial(a)
-        - F.col("__lf")
+        - N.total([F.lit(0.0), *unseen])
         + F.col("C")
         + a * F.col("S")
     )
-    weighted = summed.select("run_id", "area", "abundance", F.exp(lw - F.col("top")).alias("w"))
+    weighted = support.select("run_id", "area", "abundance", F.exp(lw - F.col("top")).alias("w"))
+    path = fresh_dir(base.sparkSession, "abundance-weights")
+    weighted.where("w > 0").write.parquet(path)  # weights that are zero as doubles add nothing
+    weighted = base.sparkSession.read.schema(weighted.schema).parquet(path)
     keys = ["run_id", "area"]
     sums = weighted.groupBy(*keys).agg(
         F.sum("w").alias("__sw"), F.sum(F.col("w") * F.col("abundance")).alias("__swn")

@@ -1,4 +1,4 @@
-"""The band-limited abundance distribution against a full-support numpy computation."""
+"""The abundance distribution of every area against a numpy computation."""
 
 from __future__ import annotations
 
@@ -14,10 +14,6 @@ from tallyho.sources.lookups import standardized_population
 from tallyho.sources.tables import read_table
 
 
-def _log_factorial(x: np.ndarray) -> np.ndarray:
-    return np.array([math.lgamma(v + 1.0) for v in x])
-
-
 def test_matches_full_support(spark, sf001):
     got = jobs.conditional_area_abundance(spark, sf001).toPandas().set_index("area")
     kept = retained(read_table(spark, sf001, "posterior_draws"))
@@ -26,10 +22,15 @@ def test_matches_full_support(spark, sf001):
     eff = M.provider_values(kept, lv).groupBy("provider").agg(F.avg("alpha").alias("a"), F.avg("beta").alias("b")).toPandas()
     z = standardized_population(spark, sf001).toPandas().set_index("area")["z"]
     cells = M.model_cells(lv, jobs.register_counts(spark, sf001), standardized_population(spark, sf001)).toPandas()
-    checked = 0
+    cells = cells[cells.z.notna() & cells.area.isin(lam.index)]
+    assert set(cells.area) == set(got.index)
+    most = max(max(c["n"] for c in row) for row in cells.cells) + lam.max() + 10 * math.sqrt(lam.max())
+    table = np.array([math.lgamma(v + 1.0) for v in range(int(most) + 2)])
+
+    def _log_factorial(x: np.ndarray) -> np.ndarray:
+        return table[x.astype(int)]
+
     for row in cells.itertuples():
-        if row.area not in got.index or checked >= 4:
-            continue
         n = np.array([c["n"] for c in row.cells], dtype=float)
         e = eff.set_index("provider").loc[[c["provider"] for c in row.cells]]
         eta = e.a.values + e.b.values * z[row.area]
@@ -51,5 +52,3 @@ def test_matches_full_support(spark, sf001):
         assert r.lower95 == support[np.argmax(cum >= 0.025)]
         assert r.upper95 == support[np.argmax(cum >= 0.975)]
         assert math.isclose(r.tail_weight, w[-1], rel_tol=1e-6, abs_tol=1e-300)
-        checked += 1
-    assert checked == 4
