@@ -14,8 +14,11 @@ draws to the draw's effects followed by an array fold: no join multiplies rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ SUPPORT_SDS = 10
 # Abundances that one row spreads into, so that a large area's support is shared by many tasks.
 SLICE = 10_000
 _BISECTION_STEPS = 64
+_SMALL = np.array([math.log(math.factorial(n)) for n in range(21)])
 
 
 def _by_index(kept: DataFrame, bases: list[str]) -> DataFrame:
@@ -218,6 +222,34 @@ def _last(lo: Column, hi: Column, test: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTION_STEPS)), start, step)["lo"]
 
 
+WEIGHTS = "run_id long, area string, abundance long, w double"
+
+
+def _log_factorials(n: np.ndarray) -> np.ndarray:
+    """``ln(n!)`` of whole numbers: exact up to 20, Stirling's series above."""
+    x = np.maximum(n, 21.0)
+    r, r2 = 1 / x, 1 / (x * x)
+    series = r * (1 / 12 - r2 * (1 / 360 - r2 * (1 / 1260 - r2 / 1680)))
+    return np.where(n > 20, (x + 0.5) * np.log(x) - x + N.LOG_SQRT_2PI + series, _SMALL[np.minimum(n, 20).astype(int)])
+
+
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weight of every abundance of each slice, relative to the mode's; those that are zero
+    as doubles add nothing and give no row."""
+    for batch in batches:
+        for s in batch.to_pylist():
+            if s["top"] is None:
+                continue
+            n = np.arange(s["first"], s["last"] + 1, dtype=float)
+            lw = n * (s["log_lam"] + s["S"]) - s["lam"] + s["C"] + (len(s["ns"]) - 1) * _log_factorials(n)
+            for seen in s["ns"]:
+                lw -= _log_factorials(n - seen)
+            w = np.exp(lw - s["top"])
+            at = np.flatnonzero(w)
+            columns = [pa.repeat(pa.scalar(s["run_id"], pa.int64()), len(at)), pa.repeat(pa.scalar(s["area"], pa.string()), len(at))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(at + s["first"]), pa.array(w[at])], names=["run_id", "area", "abundance", "w"])
+
+
 def conditional_abundance(cells: DataFrame, rates: DataFrame, effects: DataFrame) -> DataFrame:
     """Exact distribution of each area's abundance given counts and fixed parameters.
 
@@ -265,7 +297,6 @@ def conditional_abundance(cells: DataFrame, rates: DataFrame, effects: DataFrame
         "n_max",
         _log_weight(F.col("mode"), lam, cl).alias("top"),
         _log_weight(F.col("n_max"), lam, cl).alias("tail_lw"),
-        F.size("cells").alias("k"),
         F.aggregate(
             "cells",
             F.lit(0.0),
@@ -274,24 +305,13 @@ def conditional_abundance(cells: DataFrame, rates: DataFrame, effects: DataFrame
         F.aggregate("cells", F.lit(0.0), lambda acc, c: acc + c["l1m"]).alias("S"),
         F.transform("cells", lambda c: c["n"]).alias("ns"),
     ).checkpoint()
-    # One term a provider, written out: the sum then runs in generated code, without a row per cell.
-    providers = base.agg(F.max("k")).first()[0] or 0
     slices = base.withColumn("first", F.explode(F.sequence("n_min", "n_max", F.lit(SLICE).cast("long"))))
+    slices = slices.withColumn("last", F.least(F.col("first") + (SLICE - 1), F.col("n_max")))
     slices = slices.repartition(shuffle_partitions(base.sparkSession), "run_id", "area", "first")
-    support = slices.withColumn("abundance", F.explode(F.sequence("first", F.least(F.col("first") + (SLICE - 1), F.col("n_max")))))
-    a = F.col("abundance")
-    unseen = [F.coalesce(N.log_factorial(a - F.get("ns", F.lit(j))), F.lit(0.0)) for j in range(providers)]
-    lw = (
-        N.poisson_log_pmf(a, F.col("lam"))
-        + F.col("k") * N.log_factorial(a)
-        - N.total([F.lit(0.0), *unseen])
-        + F.col("C")
-        + a * F.col("S")
-    )
-    weighted = support.select("run_id", "area", "abundance", F.exp(lw - F.col("top")).alias("w"))
+    slices = slices.select("run_id", "area", "first", "last", F.log("lam").alias("log_lam"), "lam", "top", "C", "S", "ns")
     path = fresh_dir(base.sparkSession, "abundance-weights")
-    weighted.where("w > 0").write.parquet(path)  # weights that are zero as doubles add nothing
-    weighted = base.sparkSession.read.schema(weighted.schema).parquet(path)
+    slices.mapInArrow(_weigh, WEIGHTS).write.parquet(path)
+    weighted = base.sparkSession.read.schema(WEIGHTS).parquet(path)
     keys = ["run_id", "area"]
     sums = weighted.groupBy(*keys).agg(
         F.sum("w").alias("__sw"), F.sum(F.col("w") * F.col("abundance")).alias("__swn")
