@@ -124,25 +124,21 @@ def dedup_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider: records, survivors, records merged away and clusters shared with other providers."""
     records, labels = _clustered(spark, data_dir)
-    walk = ops.crosswalk(records, labels).join(records.select("record_id", "provider"), "record_id").join(labels, "record_id")
-    per_cluster = walk.groupBy("label").agg(F.count_distinct("provider").alias("__providers"))
-    shared = (
-        walk.select("label", "provider")
-        .distinct()
-        .join(per_cluster.where(F.col("__providers") >= 2), "label")
-        .groupBy("provider")
-        .agg(F.count(F.lit(1)).alias("shared_clusters"))
+    held = (
+        records.select("record_id", "sparse", "provider")
+        .join(labels, "record_id")
+        .groupBy("label", "provider")
+        .agg(F.count(F.lit(1)).alias("__records"), F.min(record_order()).alias("__first"))
     )
-    counts = walk.groupBy("provider").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("record_id") == F.col("survivor_id"), 1)).alias("survivors"),
+    clusters = held.groupBy("label").agg(F.min("__first").alias("__head"), F.count("provider").alias("__providers"))
+    survivors = F.count_if(F.col("__first") == F.col("__head"))
+    counts = held.join(clusters, "label").groupBy("provider").agg(
+        F.sum("__records").alias("records"),
+        survivors.alias("survivors"),
+        F.count_if((F.col("__providers") >= 2) & F.col("provider").isNotNull()).alias("shared_clusters"),
     )
-    return counts.join(shared, "provider", "left").select(
-        "provider",
-        "records",
-        "survivors",
-        (F.col("records") - F.col("survivors")).alias("merged_away"),
-        F.coalesce(F.col("shared_clusters"), F.lit(0)).cast("long").alias("shared_clusters"),
+    return counts.select(
+        "provider", "records", "survivors", (F.col("records") - F.col("survivors")).alias("merged_away"), "shared_clusters"
     )
 
 

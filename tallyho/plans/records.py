@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions.records import is_sparse, is_year_month, missing_count
@@ -50,35 +50,22 @@ def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, data_dir).orderBy("record_id").limit(PREVIEW_ROWS)
 
 
-def rule_failures(records: DataFrame) -> DataFrame:
-    """(record_id, rule) for each failed match-field rule."""
-    bm_bad = ~is_year_month("birth_month")
+def failed_rules() -> Column:
+    """Names of the match-field rules that a record fails."""
     status = F.col("status")
-    status_bad = status.isNotNull() & ~status.isin(VALID_STATUSES)
-    failed = F.filter(
-        F.array(F.when(bm_bad, F.lit("birth_month")), F.when(status_bad, F.lit("status"))), lambda r: r.isNotNull()
-    )
-    return records.select("record_id", F.explode(failed).alias("rule"))
-
-
-def validate_records_split(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(failures, quarantined records, passing records)."""
-    failures = rule_failures(records)
-    failing_ids = failures.select("record_id").distinct()
-    quarantined = records.join(failing_ids, "record_id", "left_semi")
-    passing = records.join(failing_ids, "record_id", "left_anti")
-    return failures, quarantined, passing
+    bad_status = status.isNotNull() & ~status.isin(VALID_STATUSES)
+    return F.array_compact(F.array(F.when(~is_year_month("birth_month"), F.lit("birth_month")), F.when(bad_status, F.lit("status"))))
 
 
 def validate_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Failed rules per record; failing records go to a quarantine table and the
     others pass on unchanged to a clean table, both under ``out_dir``."""
     root = out_dir or fresh_dir(spark, "validate_records")
-    failures, quarantined, passing = validate_records_split(read_records(spark, data_dir))
-    failures.write.parquet(f"{root}/failures")
-    quarantined.write.parquet(f"{root}/quarantine")
-    passing.write.parquet(f"{root}/passed")
-    return spark.read.parquet(f"{root}/failures")
+    records = read_records(spark, data_dir)
+    records.where(F.size(failed_rules()) > 0).write.parquet(f"{root}/quarantine")
+    records.where(F.size(failed_rules()) == 0).write.parquet(f"{root}/passed")
+    quarantined = spark.read.schema(records.schema).parquet(f"{root}/quarantine")
+    return quarantined.select("record_id", F.explode(failed_rules()).alias("rule"))
 
 
 def sparse_record_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
