@@ -1,5 +1,6 @@
-"""Plan checks: every job runs as JVM-side operators, with no Python UDF, no cross
-product and no window without a partitioning."""
+"""Plan checks: the plan that a job returns has no Python UDF, no cross product and no window
+without a partitioning. Steps that a job wrote to files before are not part of that plan: area
+abundances are weighed with numpy in such a step."""
 
 from __future__ import annotations
 
