@@ -1,10 +1,13 @@
 """Quality rules: counting rules and distance from what a language normally looks like.
 
 Every text gets two histograms: its characters by class, and its words by common
-function words. The histograms of all texts of a language, summed, are that
+function words. The histograms of a language's plain prose, summed, are that
 language's reference. A text whose Jensen-Shannon distance from the nearest
 reference exceeds a bound is rejected (tables, symbol noise, shouting, word salad).
 
+What counts as plain prose is fixed and does not depend on the other texts, so that
+tables, noise, shouting and repetition don't move a reference, however many there are.
+
 References are a few numbers per language in ``COMMON_WORDS``, summed on the
 executors, so their size does not depend on the corpus. Texts are then judged
 where they lie: no shuffle, and memory is bounded by the longest text.
@@ -34,6 +37,13 @@ COMMON_WORDS = {
 # Characters counted as symbols by the counting rules.
 SYMBOLS = b"#*$%&|<>"
 
+# Plain prose: the largest shares of its characters that are capitals, digits and symbols, and
+# the least and largest share of its words that are common words of its language.
+PROSE_CAPITALS, PROSE_DIGITS, PROSE_SYMBOLS = 0.1, 0.1, 0.01
+PROSE_COMMON_WORDS = 0.1, 0.6
+# A longer text counts in its language's reference like one of so many words.
+REFERENCE_WORDS = 1000
+
 _WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
 _CLASSES = 8  # lower, upper, digit, white space, end marks, other marks, symbols, beyond ASCII
 
@@ -51,6 +61,7 @@ _CONTINUATION = np.arange(256) & 0xC0 == 0x80
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _WORD_HASHES = np.array([W.words(np.frombuffer(w.encode(), np.uint8))[0][0] for w in _WORDS])
 _WORD_ORDER = np.argsort(_WORD_HASHES)
+_OWN_WORDS = {lang: np.isin(_WORDS, words) for lang, words in COMMON_WORDS.items()}
 
 
 @dataclass(frozen=True)
@@ -98,15 +109,45 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Character-class and common-word histograms of all texts of each language in ``COMMON_WORDS``."""
+def _repeated_words(hashes: np.ndarray, window: int) -> int:
+    """Number of words in windows that occur more than once."""
+    windows = W.windows(hashes, window)
+    if not len(windows):
+        return 0
+    _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
+    return int(W.covered(times[which] > 1, window, len(hashes)).sum())
+
+
+def _fails_counts(n_words: int, n_repeats: int, limits: QualityLimits) -> bool:
+    return n_words < limits.min_words or 100 * n_repeats > limits.max_repeat_percent * n_words
+
+
+def _is_prose(classes: np.ndarray, common: np.ndarray, lang: str) -> bool:
+    _, capitals, digits, _, _, _, symbols, _ = classes / max(classes.sum(), 1)
+    least, most = PROSE_COMMON_WORDS
+    plain = capitals <= PROSE_CAPITALS and digits <= PROSE_DIGITS and symbols <= PROSE_SYMBOLS
+    return bool(plain and least <= common[:-1][_OWN_WORDS[lang]].sum() / max(common.sum(), 1) <= most)
+
+
+def language_references(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> dict[str, tuple[list[float], list[float]]]:
+    """Character-class and common-word histograms of the plain prose of each language in ``COMMON_WORDS``.
+
+    Texts that fail the counting rules or are too short to be judged by their words don't
+    count. A language without plain prose has no reference.
+    """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {lang: np.zeros(_CLASSES + len(_WORDS) + 1) for lang in COMMON_WORDS}
         for batch in batches:
             for lang, data in zip(batch.column(0).to_pylist(), W.byte_views(batch.column(1))):
-                if data is not None:
-                    total[lang] += np.concatenate(_histograms(data, W.words(data, lower=True)[0]))
+                if data is None:
+                    continue
+                classes, common = _histograms(data, W.words(data, lower=True)[0])
+                n = int(common.sum())
+                if n < limits.min_common_words or not _is_prose(classes, common, lang):
+                    continue
+                if not _fails_counts(n, _repeated_words(W.words(data)[0], limits.repeat_window), limits):
+                    total[lang] += np.concatenate([classes, common]) * min(1, REFERENCE_WORDS / n)
         rows = [(lang, i, float(n)) for lang, row in total.items() for i, n in enumerate(row)]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["lang", "bin", "n"])
 
@@ -141,10 +182,8 @@ def _measure(data: np.ndarray, judged: bool, classes: np.ndarray, common: np.nda
     hashes, starts, ends = W.words(data)
     n = len(hashes)
     leading = np.concatenate([[0], np.cumsum(~_CONTINUATION[data])])
-    windows = W.windows(hashes, limits.repeat_window)
-    _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
-    repeats = int(W.covered(times[which] > 1, limits.repeat_window, n).sum()) if len(windows) else 0
-    failed = n < limits.min_words or 100 * repeats > limits.max_repeat_percent * n
+    repeats = _repeated_words(hashes, limits.repeat_window)
+    failed = _fails_counts(n, repeats, limits)
     own_classes, own_common = _histograms(data, W.words(data, lower=True)[0])
     by_class = by_word = None
     if judged and len(classes) and own_classes.sum() >= limits.min_class_chars:
@@ -167,10 +206,10 @@ def measure_quality(
 
     Needs columns ``text`` and ``lang``; all others pass through, and one already named
     ``output`` is replaced. A null or empty text has no words and is not kept. Distances are null
-    for short texts and for languages without a reference list, which the distances then don't
-    reject; a missing language is compared with every reference. Repeated rows are judged alike.
+    for short texts and for languages without a list of common words, which the distances then don't
+    reject; all others are compared with every reference. Repeated rows are judged alike.
     """
-    references = language_references(docs) if references is None else references
+    references = language_references(docs, limits) if references is None else references
     classes = np.array([r[0] for r in references.values()])
     common = np.array([r[1] for r in references.values()])
     schema = ", ".join(f.replace(" ", ": ", 1) for f in _MEASURES.split(", "))
@@ -179,7 +218,7 @@ def measure_quality(
     def measures(text: pa.Array, lang: pa.Array) -> pa.Array:
         empty = np.zeros(0, np.uint8)
         rows = [
-            _measure(empty if data is None else data, of is None or of in references, classes, common, limits)
+            _measure(empty if data is None else data, of is None or of in COMMON_WORDS, classes, common, limits)
             for data, of in zip(W.byte_views(text), lang.to_pylist())
         ]
         types = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}

@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 import pytest
-from corpus import SCHEMA, documents, words
+from corpus import SCHEMA, documents, prose, words
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -86,3 +86,18 @@ def test_quality_agrees_with_labels(spark):
 def test_distances():
     p = np.array([1.0, 1, 0])
     assert quality.js_distance(p, np.array([[2.0, 2, 0], [0, 0, 5]])).round(9).tolist() == [0, 1]
+
+
+def test_junk_does_not_move_the_references(spark):
+    """With a third of the rows junk, clean texts stay and the junk goes."""
+    rng = random.Random(8)
+    common, rare = quality.COMMON_WORDS["en"], prose(rng, 2000, 1).split()
+
+    def clean(n: int) -> list[str]:
+        return [rng.choice(common if rng.random() < 0.35 else rare) for _ in range(n)]
+
+    # Junk made up for the test: shouting, and words followed by symbols.
+    texts = [" ".join(clean(400)) + "." for _ in range(200)]
+    texts += [" ".join(w.upper() + "!!" for w in clean(600)) if i % 2 else " ".join(w + "###" for w in clean(600)) for i in range(100)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good_documents(docs).collect()} == set(range(200))
