@@ -1,10 +1,12 @@
 """Nearest vectors by inner product, with cross-polytope hashing.
 
-Vectors get one more component that makes all of them equally long, so that the
-largest inner product is the smallest angle. A table rotates them at random (three
-rounds of sign flips and a fast Hadamard transform) and puts each on the nearest signed
-axis. A query probes the ``PROBES`` axes nearest to it in each of ``TABLES`` tables, and
-what it meets there is ranked by exact inner products of the original vectors.
+A table rotates the vectors at random (three rounds of sign flips and a fast Hadamard
+transform) and puts each on the nearest signed axis, whatever its length. A query probes
+the ``PROBES`` axes nearest to it in each of ``TABLES`` tables, and what it meets there is
+ranked by exact inner products of the original vectors.
+
+A long vector can have a large inner product at a wide angle. It is therefore put on more
+axes: as many as it is times longer than usual, up to ``PROBES``.
 
 Equal vectors are hashed once. Each axis' vectors and queries meet in blocks of
 bounded size, however many there are. Queries that met fewer vectors than asked for
@@ -48,14 +50,16 @@ def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
 
 
 def _axes(rotated: np.ndarray, n: int) -> np.ndarray:
-    """The ``n`` signed axes nearest to each row, as numbers from 0."""
-    both = np.concatenate([rotated, -rotated], axis=1)
+    """The ``n`` signed axes nearest to each row, nearest first, as numbers from 0."""
+    both = np.concatenate([-rotated, rotated], axis=1)
     n = min(n, both.shape[1])
-    return np.argpartition(-both, n - 1, axis=1)[:, :n]
+    found = np.argpartition(both, n - 1, axis=1)[:, :n]
+    return np.take_along_axis(found, np.take_along_axis(both, found, axis=1).argsort(axis=1), axis=1)
 
 
-def _places(vectors: DataFrame, longest: float) -> DataFrame:
-    """(id, vector, query, dim, table, axis): where each vector lies, and where each query looks."""
+def _places(vectors: DataFrame, usual: float) -> DataFrame:
+    """(id, vector, query, dim, table, axis): where each vector lies, and where each query looks.
+    ``usual`` is the length of vectors that lie on one axis a table."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,17 +68,19 @@ def _places(vectors: DataFrame, longest: float) -> DataFrame:
                 rows = batch.filter(pa.array(sizes == dim))
                 x = rows.column("vector").flatten().to_numpy().reshape(-1, dim)
                 asked = rows.column("asked").to_numpy(zero_copy_only=False)
-                scaled = x / longest
-                rest = np.sqrt(np.clip(1 - (scaled**2).sum(axis=1), 0, None))
+                wide = np.pad(x, ((0, 0), (0, 1)))  # a power of two of components gets twice the axes, which halves the work
+                n_axes = np.clip(np.nan_to_num(np.rint(np.linalg.norm(x, axis=1) / usual), nan=1), 1, PROBES)
                 for table in range(TABLES):
-                    own = _axes(rotate(np.column_stack([scaled, rest]), table), 1)
-                    looks = _axes(rotate(np.column_stack([scaled, np.zeros(len(x))])[asked], table), PROBES)
-                    for query, axes, at in ((False, own, np.arange(len(x))), (True, looks, np.flatnonzero(asked))):
-                        taken = rows.take(pa.array(np.repeat(at, axes.shape[1])))
+                    rotated = rotate(wide, table)
+                    near, looks = _axes(rotated, int(n_axes.max())), _axes(rotated[asked], PROBES)
+                    lies = np.arange(near.shape[1]) < n_axes[:, None]
+                    at_query = np.repeat(np.flatnonzero(asked), looks.shape[1])
+                    for query, axes, at in ((False, near[lies], np.nonzero(lies)[0]), (True, looks.reshape(-1), at_query)):
+                        taken = rows.take(pa.array(at))
                         n = len(taken)
                         yield pa.RecordBatch.from_arrays(
                             [taken.column("id"), taken.column("vector"), pa.array(np.full(n, query)), pa.array(np.full(n, dim, np.int32)),
-                             pa.array(np.full(n, table, np.int32)), pa.array(axes.reshape(-1).astype(np.int32))],
+                             pa.array(np.full(n, table, np.int32)), pa.array(axes.astype(np.int32))],
                             names=["id", "vector", "query", "dim", "table", "axis"],
                         )  # one batch a table keeps memory to one table's probes
 
@@ -132,9 +138,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20) -> DataFra
     rows = saved(rows.join(same.select("vector", "id"), "vector").select("id", "vec_id", "asked").distinct(), "vector-copies")
     copies = _top(rows, "id", k + 1, F.col("vec_id")).select("id", "vec_id")  # no more of them can be among the nearest
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda n, x: n + x * x))
-    longest = same.agg(F.max(length)).first()[0] or 1.0
+    usual = same.agg(F.exp(F.avg(F.log(length)))).first()[0] or 1.0  # geometric mean, which a few odd lengths hardly move
 
-    met = saved(_ranked_in_blocks(saved(_places(same, longest), "vector-places"), k + 1), "vector-candidates")
+    met = saved(_ranked_in_blocks(saved(_places(same, usual), "vector-places"), k + 1), "vector-candidates")
     total = same.groupBy(F.size("vector").alias("dim")).agg(F.count(F.lit(1)).alias("total"))
     enough = met.select("query_id", "id").distinct().groupBy("query_id").agg(F.count(F.lit(1)).alias("met"))
     asked = same.where("asked").withColumn("dim", F.size("vector")).join(total, "dim").join(enough, F.col("id") == F.col("query_id"), "left")

@@ -99,6 +99,19 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert hits / 20 / len(by_query) >= 0.9
 
 
+def test_nearest_vectors_of_uneven_lengths(spark):
+    """Neighbours are found when lengths vary widely and one vector is far longer than all others."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(4000, 64)) * np.exp(rng.normal(size=(4000, 1)) / 2)
+    x[7] *= 20
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors.nearest_vectors(docs, F.col("vec_id") % 20 == 0).collect()}
+    scores = x[::20] @ x.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    best = {(20 * q, int(v)) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :20]) for v in row}
+    assert len(found) == len(best) and len(found & best) / len(best) >= 0.9
+
+
 def test_audit_finds_the_damaged_records(spark, monkeypatch):
     monkeypatch.setattr(warc_fixity, "RANGE_BYTES", 1 << 10)
     pages = spark.createDataFrame([(i, f"http://x/{i}", "y" * (i % 300)) for i in range(900)] + [(None, None, None), (3, "http://x/3", "yyy")], "page_id long, url string, html string")
