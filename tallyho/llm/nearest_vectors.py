@@ -87,6 +87,15 @@ def _places(vectors: DataFrame, usual: float) -> DataFrame:
     return vectors.mapInArrow(place, "id long, vector array<double>, query boolean, dim int, table int, axis int")
 
 
+def _largest(scores: np.ndarray, n: int) -> np.ndarray:
+    """The places of the ``n`` largest scores of each row, ties to the first."""
+    scores = np.where(np.isnan(scores), -np.inf, scores)  # sums of huge components
+    cut = np.partition(scores, -n, axis=1)[:, -n, None]
+    above, tied = scores > cut, scores == cut
+    taken = above | (tied & (tied.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True)))
+    return np.nonzero(taken)[1].reshape(-1, n)
+
+
 def _ranked_in_blocks(places: DataFrame, k: int) -> DataFrame:
     """(query_id, id, score): for each query the best ``k`` vectors of each block it meets."""
     key = ["dim", "table", "axis"]
@@ -96,11 +105,12 @@ def _ranked_in_blocks(places: DataFrame, k: int) -> DataFrame:
         ids = block.column("id").to_numpy()
         x = block.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         queries, vectors = np.flatnonzero(asks), np.flatnonzero(~asks)
+        vectors = vectors[ids[vectors].argsort()]
         n = min(k, len(vectors))
         if not n or not len(queries):
             return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         base = x[vectors]
-        found = [np.argpartition(-(x[queries[i : i + 256]] @ base.T), n - 1, axis=1)[:, :n] for i in range(0, len(queries), 256)]
+        found = [_largest(x[queries[i : i + 256]] @ base.T, n) for i in range(0, len(queries), 256)]
         left, right = np.repeat(queries, n), vectors[np.concatenate(found).reshape(-1)]
         return pa.table({"query_id": ids[left], "id": ids[right], "score": np.einsum("ij,ij->i", x[left], x[right])})
 

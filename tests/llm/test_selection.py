@@ -112,6 +112,14 @@ def test_nearest_vectors_of_uneven_lengths(spark):
     assert len(found) == len(best) and len(found & best) / len(best) >= 0.9
 
 
+def test_tied_vectors_go_by_id(spark):
+    """Many different vectors with equal scores: the smallest ids are taken."""
+    ids = random.Random(2).sample(range(1, 1000), 400)
+    rows = [(0, [1.0, 0.0]), *((v, [1.0, float(i + 1)]) for i, v in enumerate(ids))]
+    found = nearest_vectors.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=5).collect()
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(v, 1.0) for v in sorted(ids)[:5]]
+
+
 def test_audit_finds_the_damaged_records(spark, monkeypatch):
     monkeypatch.setattr(warc_fixity, "RANGE_BYTES", 1 << 10)
     pages = spark.createDataFrame([(i, f"http://x/{i}", "y" * (i % 300)) for i in range(900)] + [(None, None, None), (3, "http://x/3", "yyy")], "page_id long, url string, html string")
