@@ -39,6 +39,21 @@ _IDS = pa.list_(pa.int32())
 _SETTLED = regex.compile("[\x00-\u052f\u1e00-\u2027\u2030-\u205e\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3\U0001f600-\U0001f64f]*")
 
 
+class _Encoded(dict):
+    """The packed ids of pre-tokens; short ones are remembered, up to a bound."""
+
+    def __init__(self, encoding: tiktoken.Encoding) -> None:
+        self.encoding = encoding
+
+    def __missing__(self, piece: str) -> bytes:
+        found = np.array(self.encoding.encode_ordinary(piece), "<i4").tobytes()
+        if len(piece) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN:
+                self.clear()
+            self[piece] = found
+        return found
+
+
 class RankedBytes:
     """A file of token ranks: splits texts into pre-tokens, encodes and decodes them."""
 
@@ -46,9 +61,8 @@ class RankedBytes:
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.bytes = {rank: token for token, rank in ranks.items()}
-        self._pieces = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self._encoded = _Encoded(tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}))
         self._split = regex.compile(BYTE_LEVEL_PATTERN)
-        self._known: dict[str, bytes] = {}
 
     @cached_property
     def _other_classes(self) -> dict[int, str]:
@@ -68,19 +82,9 @@ class RankedBytes:
             return self._split.findall(text)
         return [text[m.start() : m.end()] for m in self._split.finditer(text.translate(self._other_classes))]
 
-    def _encoded(self, piece: str) -> bytes:
-        found = self._known.get(piece)
-        if found is None:
-            found = np.array(self._pieces.encode_ordinary(piece), "<i4").tobytes()
-            if len(piece) <= KNOWN_LENGTH:
-                if len(self._known) >= KNOWN:
-                    self._known.clear()
-                self._known[piece] = found
-        return found
-
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
-        return b"".join(map(self._encoded, self.pre_tokens(text)))
+        return b"".join(map(self._encoded.__getitem__, self.pre_tokens(text)))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.bytes.__getitem__, ids))
@@ -174,7 +178,7 @@ def decode_ids(docs: DataFrame, ranks: str, ids: str = "token_ids", output: str
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array((load_ranks(ranks).decode(r.values.to_pylist() if r.is_valid else ()) for r in rows), pa.binary())
+        return pa.array((load_ranks(ranks).decode(r.values.to_numpy().tolist() if r.is_valid else ()) for r in rows), pa.binary())
 
     return docs.withColumn(output, decode(F.col(ids)))
 
