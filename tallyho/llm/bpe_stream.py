@@ -14,19 +14,24 @@ unfinished character between calls.
 from __future__ import annotations
 
 import codecs
+import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyho.llm.vocabulary import Vocabulary, byte_symbols, load, tokenizer_path
 from tallyho.sources.tables import read_table
 
 KNOWN = 1 << 19
 KNOWN_LENGTH = 64
+DECODED_BYTES = 1 << 16
+RESULT_BYTES = 1 << 20
 
 
 def sufficient_lookahead(merges: list[tuple[int, int, int]]) -> int:
@@ -70,6 +75,8 @@ class StreamingEncoder:
 
     def _merge(self, symbols: list[int]) -> tuple[list[int], list[int]]:
         """The tokens of ``symbols`` and how many symbols each takes."""
+        if len(symbols) > KNOWN_LENGTH:
+            return self._merge_many(symbols)
         rule, last = self.rules.get, (len(self.rules), -1)
         symbols, sizes = list(symbols), [1] * len(symbols)
         rules = [rule(pair, last) for pair in zip(symbols, symbols[1:])]
@@ -87,6 +94,25 @@ class StreamingEncoder:
                 rules[i] = rule((symbols[i], symbols[i + 1]), last)
         return symbols, sizes
 
+    def _merge_many(self, symbols: list[int]) -> tuple[list[int], list[int]]:
+        """The same with a heap of pairs, for which time grows little faster than the number of symbols."""
+        rule, n = self.rules.get, len(symbols)
+        symbols, ends, before = list(symbols), list(range(1, n + 1)), list(range(-1, n))  # a token ends where the next one begins
+        heap = [(*found, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (found := rule(pair))]
+        heapify(heap)
+        while heap:
+            _, merged, i = heappop(heap)
+            j = ends[i]
+            if symbols[i] is None or j == n or (rule((symbols[i], symbols[j])) or (0, None))[1] != merged:
+                continue  # one of the two has been merged otherwise
+            symbols[i], symbols[j], ends[i] = merged, None, ends[j]
+            before[ends[j]] = i
+            for k in (before[i], i):
+                if k >= 0 and ends[k] < n and (found := rule((symbols[k], symbols[ends[k]]))):
+                    heappush(heap, (*found, k))
+        starts = [i for i, symbol in enumerate(symbols) if symbol is not None]
+        return [symbols[i] for i in starts], [ends[i] - i for i in starts]
+
     def tokens(self, symbols: Iterable[int]) -> Iterator[int]:
         """The tokens of one pre-token, each as soon as later symbols can't change it."""
         buffer: list[int] = []
@@ -178,13 +204,49 @@ def decode_texts(docs: DataFrame, vocabulary: str, ids: str = "token_ids", outpu
 
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
-        step = 1 << 16
+        step = DECODED_BYTES
         values = (v.as_py() or b"" for v in packed)
         return pa.array(("".join(decoder(vocabulary).decode(v[i : i + step] for i in range(0, len(v), step))) for v in values), pa.string())
 
     return docs.withColumn(output, decode(F.col(ids)))
 
 
+def code_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``docs`` without ``text``, with ``token_ids`` (packed), ``n_tokens`` and ``decoded_sha256``, the digest of the text they decode to.
+
+    Results leave a task about every ``RESULT_BYTES``, so that memory doesn't follow the size of Spark's
+    batches. Null and empty texts have no ids. Columns of ``docs`` that have one of these names stay, with ``input_`` before it."""
+    added = ("token_ids binary", "n_tokens long", "decoded_sha256 string")
+    kept = [f for f in docs.schema if f.name != "text"]
+    names = [f.name for f in kept]
+    for i, name in enumerate(names):
+        while name in {a.split()[0] for a in added} or name in names[:i]:
+            name = f"input_{name}"
+        names[i] = name
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+            first = size = 0
+            for i, text in enumerate(batch.column(0), 1):
+                ids = b"".join(encoder(vocabulary).encode(text.as_py() or ""))
+                digest = hashlib.sha256()
+                for part in decoder(vocabulary).decode(ids[at : at + DECODED_BYTES] for at in range(0, len(ids), DECODED_BYTES)):
+                    digest.update(part.encode())
+                rows.append((ids, len(ids) // 4, digest.hexdigest()))
+                size += len(ids)
+                if size >= RESULT_BYTES or i == len(batch):
+                    coded = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.int64(), pa.string()))]
+                    own = batch.slice(first, i - first).columns[1:]
+                    yield pa.RecordBatch.from_arrays([*own, *coded], names=[*names, *(a.split()[0] for a in added)])
+                    rows, first, size = [], i, 0
+
+    schema = StructType([StructField(n, f.dataType) for n, f in zip(names, kept)])
+    for a in added:
+        schema = schema.add(*a.split())
+    return docs.select("text", *[F.col(f"`{f.name}`") for f in kept]).mapInArrow(code, schema)
+
+
 def document_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Number and digest of every document's ids, and the digest of the text they decode to."""
     path = vocabulary or tokenizer_path("word_bpe_49k.json")

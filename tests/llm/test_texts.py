@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -59,6 +61,31 @@ def test_token_columns(spark):
     assert token_counts.count_tokens(spark.createDataFrame([], SCHEMA), path).count() == 0
 
 
+def test_long_words_take_little_time():
+    """An unbroken text costs about as much a character as a short one."""
+    encoder = bpe_stream.encoder(tokenizer_path(FILES[1]))
+    library = Tokenizer.from_file(tokenizer_path(FILES[1]))
+    text = "".join(random.Random(4).choice("thean") for _ in range(60_000))
+    began = time.thread_time()
+    packed = b"".join(encoder.encode(text))
+    assert time.thread_time() - began < 3
+    assert packed == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_coded_texts_keep_columns_with_clashing_names(spark):
+    path = tokenizer_path(FILES[1])
+    docs = documents(spark).withColumnsRenamed({"word": "n_tokens", "at": "input_n_tokens"})
+    coded = bpe_stream.code_texts(docs, path)
+    assert coded.columns == ["doc_id", "lang", "source", "n_chars", "input_n_tokens", "hub", "input_input_n_tokens", "token_ids", "n_tokens", "decoded_sha256"]
+    library, texts = Tokenizer.from_file(path), {r.doc_id: r.text or "" for r in docs.collect()}
+    found = coded.collect()
+    assert len(found) == len(texts)
+    for row in found:
+        ids = library.encode(texts[row.doc_id], add_special_tokens=False).ids
+        assert row.token_ids == np.array(ids, "<u4").tobytes() and row.n_tokens == len(ids) and row.input_n_tokens == "x"
+        assert row.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
 def test_quality_counts_match_plain_counting(spark):
     for row in quality.measure_quality(documents(spark)).collect():
         own, got = words(row.text), row.quality
