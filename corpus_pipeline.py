@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm.bpe_stream import decode_texts, encode_texts
+from tallyho.llm.bpe_stream import code_texts
 from tallyho.llm.line_runs import remove_repeated_lines
 from tallyho.llm.mixing import mix_documents
 from tallyho.llm.near_duplicates import drop_near_duplicates
@@ -43,10 +43,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of each document, packed, and the digest of the text that they decode to."""
-    vocabulary = tokenizer_path("word_bpe_49k.json")
-    both = decode_texts(encode_texts(docs, vocabulary).drop("text", "n_chars"), vocabulary)
-    n_tokens = (F.octet_length("token_ids") / 4).cast("long")
-    return both.withColumns({"n_tokens": n_tokens, "decoded_sha256": F.sha2(F.col("decoded").cast("binary"), 256)}).drop("decoded")
+    return code_texts(docs.drop("n_chars"), tokenizer_path("word_bpe_49k.json"))
 
 
 STAGES = [
