@@ -225,7 +225,7 @@ def _last(lo: Column, hi: Column, test: Callable[[Column], Column]) -> Column:
 WEIGHTS = "run_id long, area string, abundance long, w double"
 
 
-def _log_factorials(n: np.ndarray) -> np.ndarray:
+def log_factorials(n: np.ndarray) -> np.ndarray:
     """``ln(n!)`` of whole numbers: exact up to 20, Stirling's series above."""
     x = np.maximum(n, 21.0)
     r, r2 = 1 / x, 1 / (x * x)
@@ -241,9 +241,9 @@ def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if s["top"] is None:
                 continue
             n = np.arange(s["first"], s["last"] + 1, dtype=float)
-            lw = n * (s["log_lam"] + s["S"]) - s["lam"] + s["C"] + (len(s["ns"]) - 1) * _log_factorials(n)
+            lw = n * (s["log_lam"] + s["S"]) - s["lam"] + s["C"] + (len(s["ns"]) - 1) * log_factorials(n)
             for seen in s["ns"]:
-                lw -= _log_factorials(n - seen)
+                lw -= log_factorials(n - seen)
             w = np.exp(lw - s["top"])
             at = np.flatnonzero(w)
             columns = [pa.repeat(pa.scalar(s["run_id"], pa.int64()), len(at)), pa.repeat(pa.scalar(s["area"], pa.string()), len(at))]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators import model as M
+from tallyho.operators import predictive
 from tallyho.operators.draws import DRAW_KEYS, levels, retained
 from tallyho.sources.lookups import standardized_population
 from tallyho.sources.tables import read_register, read_table
@@ -85,3 +86,17 @@ def conditional_area_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("provider", F.struct("alpha", "beta")))).alias("effects")
     )
     return M.conditional_abundance(_cells(spark, data_dir, lv), rates, effects)
+
+
+def predictive_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How extreme each register count is among the counts that the fitted model would produce."""
+    kept, lv = _inputs(spark, data_dir)
+    area_n = M.area_values(kept, lv).select(*DRAW_KEYS, "area", "N")
+    return predictive.predictive_tails(area_n, _cells(spark, data_dir, lv), M.effects_per_draw(M.provider_values(kept, lv)))
+
+
+def area_abundance_over_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's abundance given its counts, with the uncertainty of the model's parameters."""
+    kept, lv = _inputs(spark, data_dir)
+    rates = M.area_values(kept, lv).select(*DRAW_KEYS, "area", "lam")
+    return predictive.abundance_over_draws(rates, _cells(spark, data_dir, lv), M.effects_per_draw(M.provider_values(kept, lv)))
