@@ -13,6 +13,7 @@ from tallyho.operators.ranking import group_positions
 from tallyho.schemas import RECORD_COLUMNS, RECORD_SCHEMA, REGISTER_SCHEMA
 from tallyho.session import fresh_dir
 from tallyho.sources import csv as csv_io
+from tallyho.sources.folders import read_records_in_order
 from tallyho.sources.lines import number, split_files, typed_columns
 from tallyho.sources.tables import read_table
 
@@ -35,6 +36,21 @@ def import_provider_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     return split.rows.select("file_id", "line_no", *typed_columns(_DELIVERED))
 
 
+def import_provider_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed records from a folder of the providers' raw CSV files, with file and record number to keep
+    their order. Quoted fields may hold line breaks.
+
+    ``file_id`` is that of the sub-folder ``file_id=<n>`` if there are such, else the file's path.
+    Unreadable records are written to ``<out_dir>/unreadable_records``."""
+    root = out_dir or fresh_dir(spark, "provider-folder")
+    found = read_records_in_order(spark, folder)
+    found = found.drop("file") if "file_id" in found.columns else found.withColumnRenamed("file", "file_id")
+    found.write.parquet(f"{root}/records")
+    split = split_files(spark.read.schema(found.schema).parquet(f"{root}/records"), ["file_id"])
+    split.unreadable.withColumnRenamed("line_no", "record_no").write.parquet(f"{root}/unreadable_records")
+    return split.rows.select("file_id", F.col("line_no").alias("record_no"), *typed_columns(_DELIVERED))
+
+
 def provider_files_to_register(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw provider files to the merged, anonymised register, one row per dog.
 

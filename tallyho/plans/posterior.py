@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions.numbers import inv_logit, with_commas
+from tallyho.operators import chains
 from tallyho.operators import draws as D
 from tallyho.operators.ranking import exact_quantiles, hpd_interval
 from tallyho.session import fresh_dir
@@ -87,6 +88,11 @@ def hpd_interval_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return hpd_interval(_area_draws(spark, data_dir), AREA_KEYS, "value", HPD_PROB, "lower", "upper", tiebreak=TIE)
 
 
+def chain_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly successive draws of each parameter depend on each other, and the thinning that would do."""
+    return chains.chain_autocorrelation(D.retained(_draws(spark, data_dir)))
+
+
 def convergence_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """R-hat and effective sample size per parameter across chains."""
     return D.convergence(D.retained(_draws(spark, data_dir)), PARAMETER_KEYS)
