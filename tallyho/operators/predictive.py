@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions import numbers as N
-from tallyho.operators.model import eta, log_factorials
+from tallyho.operators.model import cell_log_lik, eta, log_factorials
 from tallyho.operators.ranking import group_cumulative_sum
 from tallyho.session import fresh_dir
 
@@ -161,3 +161,31 @@ def abundance_over_draws(rates: DataFrame, cells: DataFrame, effects: DataFrame)
         *[F.min(F.when(F.col("below") >= F.lit(p) * F.col("draws"), F.col("abundance"))).alias(name) for name, p in (("lower95", 0.025), ("upper95", 0.975))]
     )
     return moments.join(bounds, _AREA).select(*_AREA, F.round("draws").cast("long").alias("draws"), "mean_n", "sd_n", "lower95", "upper95")
+
+
+def fit_criteria(area_n: DataFrame, cells: DataFrame, effects: DataFrame, deviance: DataFrame) -> DataFrame:
+    """(run_id, draws, lppd, p_waic, waic, pd, dic) of each run: how well it predicts its counts, and how flexibly.
+
+    ``deviance`` has the saved deviance (run_id, chain, iteration, value), null where it wasn't saved. A count above a draw's
+    abundance is impossible in that draw, which leaves p_waic and waic null."""
+    spark = cells.sparkSession
+    draws = area_n.join(cells.where("z is not null"), _AREA).join(effects, ["run_id", "chain", "iteration"])
+    each = draws.select(*_AREA, "N", "z", "effects", F.explode("cells").alias("c"))
+    term = cell_log_lik(F.col("N"), F.col("c.n"), eta(F.col("effects"), F.col("c.provider"), F.col("z")))
+    path = fresh_dir(spark, "cell-terms")
+    each.select(*_AREA, "c.provider", term.alias("term")).write.parquet(path)
+    terms = spark.read.parquet(path)
+
+    cell = [*_AREA, "provider"]
+    moments = terms.groupBy(*cell).agg(F.max("term").alias("top"), F.var_samp("term").alias("spread"), F.min("term").alias("least"))
+    mean = F.log(F.avg(F.exp(F.col("term") - F.col("top")))) + F.max("top")  # relative to the largest, which never underflows
+    density = F.when(F.max("top") == float("-inf"), F.lit(float("-inf"))).otherwise(mean)
+    per_cell = terms.join(moments, cell).groupBy(*cell).agg(density.alias("density"), F.max("spread").alias("spread"), F.min("least").alias("least"))
+    waic = per_cell.groupBy("run_id").agg(
+        F.sum("density").alias("lppd"), F.when((F.min("least") > float("-inf")) & (F.count("spread") == F.count(F.lit(1))), F.sum("spread")).alias("p_waic")
+    )
+    chains = deviance.groupBy("run_id", "chain").agg(F.count(F.lit(1)).alias("k"), F.sum("value").alias("total"), (F.var_samp("value") / 2).alias("half"))
+    saved = chains.groupBy("run_id").agg(F.sum("k").alias("draws"), F.avg("half").alias("pd"), (F.sum("total") / F.sum("k")).alias("mean"))
+    return saved.join(waic, "run_id", "left").select(
+        "run_id", "draws", "lppd", "p_waic", (F.lit(-2.0) * (F.col("lppd") - F.col("p_waic"))).alias("waic"), "pd", (F.col("mean") + F.col("pd")).alias("dic")
+    )

@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from tallyho.functions.records import has_several_values, record_order
 from tallyho.operators import dedup as ops
+from tallyho.operators import near_matches
 from tallyho.operators.components import connected_components
 from tallyho.operators.grid import grid, zero_filled
 from tallyho.schemas import RECORD_COLUMNS, RECORD_SCHEMA
@@ -255,3 +256,8 @@ def residual_chip_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared.select(
         F.col("plain").alias("chip"), "dogs", "record_ids", differs.alias("differs"), reduce(and_, alike).alias("spelling_only")
     )
+
+
+def likely_missed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of merged dogs that a typing difference in name, postcode or birth month may have kept apart."""
+    return near_matches.likely_missed_duplicates(dedup_records(spark, data_dir))

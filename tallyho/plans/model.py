@@ -100,3 +100,11 @@ def area_abundance_over_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     kept, lv = _inputs(spark, data_dir)
     rates = M.area_values(kept, lv).select(*DRAW_KEYS, "area", "lam")
     return predictive.abundance_over_draws(rates, _cells(spark, data_dir, lv), M.effects_per_draw(M.provider_values(kept, lv)))
+
+
+def model_fit_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DIC and WAIC of each run, by which models of the same counts are compared."""
+    kept, lv = _inputs(spark, data_dir)
+    area_n = M.area_values(kept, lv).select(*DRAW_KEYS, "area", "N")
+    deviance = kept.groupBy(*DRAW_KEYS).agg(F.max(F.when(F.col("parameter") == "deviance", F.col("value"))).alias("value"))
+    return predictive.fit_criteria(area_n, _cells(spark, data_dir, lv), M.effects_per_draw(M.provider_values(kept, lv)), deviance)

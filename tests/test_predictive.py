@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from helpers import duck
 
 from tallyho.operators import predictive
 from tallyho.plans import model
+from tallyho.sources.lookups import standardized_population
 
 
 def binomial(n: int, p: float) -> np.ndarray:
@@ -57,3 +59,37 @@ def test_abundance_over_draws_is_wider_than_at_the_means(spark, sf0001):
     assert len(both) == len(mixed) == len(plugged)
     assert (both.lower95_x <= both.mean_n_x).all() and (both.mean_n_x <= both.upper95_x).all()
     assert both.sd_n_x.median() > both.sd_n_y.median()
+
+
+def test_fit_criteria_equal_direct_sums(spark, sf0001):
+    """From each cell's log-likelihood in every draw, computed here with numpy."""
+    con = duck(sf0001)
+    draws = con.execute("SELECT DISTINCT * FROM posterior_draws WHERE iteration > 10000 AND (iteration - 10000) % 50 = 0").df()
+    wide = draws.pivot(index=["run_id", "chain", "iteration"], columns="parameter", values="value")
+    levels = con.execute("SELECT DISTINCT * FROM model_levels").df()
+    counts = con.execute("SELECT postcode_area AS area, provider, count(*) AS n FROM dog_register GROUP BY ALL").df().set_index(["area", "provider"]).n
+    z = standardized_population(spark, sf0001).toPandas().set_index("area").z
+    for row in model.model_fit_criteria(spark, sf0001).collect():
+        own, lv = wide.loc[row.run_id], levels[levels.run_id == row.run_id]
+        areas, providers = (lv[lv.dimension == d].set_index("idx").label for d in ("area", "provider"))
+        terms = []
+        for i, area in areas.items():
+            if not math.isfinite(z.get(area, math.nan)):
+                continue
+            for j, provider in providers.items():
+                n, size = int(counts.get((area, provider), 0)), own[f"N_i[{i}]"].to_numpy()
+                p = 1 / (1 + np.exp(-(own[f"alpha[{j}]"] + own[f"beta[{j}]"] * z[area]).to_numpy()))
+                choose = [math.lgamma(s + 1) - math.lgamma(n + 1) - math.lgamma(s - n + 1) if s >= n else -math.inf for s in size]
+                terms.append(choose + n * np.log(p) + (size - n) * np.log1p(-p))
+        terms = np.array(terms)
+        top = terms.max(axis=1)
+        lppd = (np.log(np.exp(terms - top[:, None]).mean(axis=1)) + top).sum()
+        deviance = own["deviance"]
+        pd = (deviance.groupby("chain").var() / 2).mean()
+        assert row.draws == len(own)
+        np.testing.assert_allclose([row.lppd, row.pd, row.dic], [lppd, pd, deviance.mean() + pd], rtol=1e-8)
+        if np.isfinite(terms).all():
+            spread = terms.var(axis=1, ddof=1).sum()
+            np.testing.assert_allclose([row.p_waic, row.waic], [spread, -2 * (lppd - spread)], rtol=1e-8)
+        else:
+            assert row.p_waic is None and row.waic is None
