@@ -15,6 +15,7 @@ Shorter texts are one piece. Decoding joins the tokens' bytes, whatever characte
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
@@ -31,7 +32,7 @@ from tallyho.sources.tables import read_table
 
 STEP = 1 << 16
 OVERLAP = 256
-KNOWN = 1 << 16
+KNOWN = 1 << 19
 KNOWN_LENGTH = 32
 
 _IDS = pa.list_(pa.int32())
@@ -46,7 +47,7 @@ class _Encoded(dict):
         self.encoding = encoding
 
     def __missing__(self, piece: str) -> bytes:
-        found = np.array(self.encoding.encode_ordinary(piece), "<i4").tobytes()
+        found = array("i", self.encoding.encode_ordinary(piece)).tobytes()
         if len(piece) <= KNOWN_LENGTH:
             if len(self) >= KNOWN:
                 self.clear()
@@ -83,7 +84,7 @@ class RankedBytes:
         return [text[m.start() : m.end()] for m in self._split.finditer(text.translate(self._other_classes))]
 
     def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit integers."""
+        """The text's ids as 32-bit integers of the machine's byte order."""
         return b"".join(map(self._encoded.__getitem__, self.pre_tokens(text)))
 
     def decode(self, ids: Iterable[int]) -> bytes:
@@ -102,7 +103,7 @@ def _encoder(ranks: str):
         own = load_ranks(ranks)
         packed = [own.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
     return encode
 

@@ -57,7 +57,7 @@ def pack_rules(rules: Iterable[UrlRule]) -> bytes:
     digests = np.array([xxhash.xxh64_intdigest(k) for k in order], "<u8")
     offsets = np.cumsum([0, *map(len, order)]).astype("<u8")
     blocked = np.array([verdicts[k] == "block" for k in order], "u1")
-    header = {"n": len(order), "path_lengths": sorted({len(path.encode()) for _, _, path in rules})}
+    header = {"n": len(order), "path_lengths": sorted({len(path.encode()) for _, _, path in rules}), "labels": sorted({host.count(".") + 1 for _, host, _ in rules}, reverse=True)}
     return json.dumps(header).encode().ljust(1023) + b"\n" + digests.tobytes() + offsets.tobytes() + blocked.tobytes() + b"".join(order)
 
 
@@ -81,7 +81,7 @@ class RuleFile:
         self.data = np.memmap(path, np.uint8, "r")
         header = json.loads(self.data[:1024].tobytes())
         n, at = header["n"], 1024
-        self.path_lengths = header["path_lengths"]
+        self.path_lengths, self.labels = header["path_lengths"], header["labels"]
         self.digests = self.data[at : at + 8 * n].view("<u8")
         self.offsets = self.data[at + 8 * n : at + 16 * n + 8].view("<u8")
         self.blocked = self.data[at + 16 * n + 8 : at + 17 * n + 8]
@@ -102,11 +102,13 @@ class RuleFile:
         return found
 
 
-def _candidates(host: bytes, path: bytes, lengths: list[int]) -> list[bytes]:
-    """Every rule that could fit, most specific host first."""
-    labels = host.split(b".")
-    parents = [b".".join(labels[i:]) for i in range(len(labels))] if host else []
-    return [parent + path[:n] for parent in parents for n in lengths if n <= len(path)]
+def _candidates(host: bytes, path: bytes, listed: RuleFile) -> list[bytes]:
+    """Every rule that could fit, most specific host first: parents of the host with as many labels as some rule."""
+    if not host or not listed.labels:
+        return []
+    labels = host.rsplit(b".", listed.labels[0])
+    parents = [b".".join(labels[-n:]) for n in listed.labels if n <= len(labels)]
+    return [parent + path[:n] for parent in parents for n in listed.path_lengths if n <= len(path)]
 
 
 def url_host(url: Column) -> Column:
@@ -135,7 +137,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], unlisted: str = "allo
         listed = RuleFile(SparkFiles.get(name))
         keys, of = [], []
         for i, (h, p) in enumerate(zip(host.cast(pa.binary()).to_pylist(), path.cast(pa.binary()).to_pylist())):
-            own = _candidates(h, p, listed.path_lengths)
+            own = _candidates(h, p, listed)
             keys += own
             of += [i] * len(own)
         best: dict[int, int] = {}

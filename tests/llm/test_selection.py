@@ -67,6 +67,28 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages, []).where("rule is null and verdict = 'allow'").count() == 2 * len(cases)
 
 
+def test_long_hosts_take_little_memory(tmp_path):
+    path = tmp_path / "rules"
+    path.write_bytes(url_rules.pack_rules(url_rules.CRAWL_RULES))
+    host = b"a." * 100_000 + b"example.com"
+    assert url_rules._candidates(host, b"/en/x", url_rules.RuleFile(str(path))) == [
+        b"a.example.com/", b"a.example.com/en/", b"example.com/", b"example.com/en/", b"com/", b"com/en/"
+    ]
+
+
+def test_url_verdicts_equal_trying_every_rule(spark):
+    rng = random.Random(11)
+    parts = ["com", "net", "example", "www", "EXAMPLE", "x", ""]
+    urls = ["http://" + ".".join(rng.choices(parts, k=rng.randint(1, 4))) + rng.choice(["", "/", "/en/", "/fr/a?b", "/es", "/en#/"]) for _ in range(500)]
+    for row in url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), url_rules.CRAWL_RULES).collect():
+        host = row.url[7:].split("/")[0].split("?")[0].split("#")[0].lower()
+        path = row.url[7 + len(host) :].split("?")[0].split("#")[0]
+        fits = [r for r in url_rules.CRAWL_RULES if ("." + host).endswith("." + r.host) and path.startswith(r.path)]
+        best = max(fits, key=lambda r: len(r.host + r.path), default=None)
+        assert (row.host, row.path) == (host, path)
+        assert (row.rule, row.verdict) == ((best.host + best.path, best.verdict) if best else (None, "allow")), row.url
+
+
 def test_equal_digests_are_told_apart(tmp_path, monkeypatch):
     monkeypatch.setattr(url_rules.xxhash, "xxh64_intdigest", lambda key: len(key))
     path = tmp_path / "rules"
