@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.records import has_several_values, is_sparse, missing_count, quoted, record_order, row_struct
-from tallyho.operators.components import connected_components
+from tallyho.operators.components import component_labels, connected_components, star_edges
 from tallyho.operators.joins import join_null_safe
 from tallyho.operators.ranking import keep_first_rows
 from tallyho.schemas import IDENTITY_COLUMNS, PAYLOAD_COLUMNS, RECORD_COLUMNS
@@ -222,14 +222,38 @@ def cluster_labels(records: DataFrame, scope: tuple[str, ...] = (), node: str =
     """(node, label) for every record; label is the lowest node of its cluster."""
     r = _ensure_missing(records)
     keys = ["kind"] + B + list(scope) + ["value"]
-    labels = connected_components(link_memberships(r, scope, node), "node", keys)
+    return _all_labelled(r, connected_components(link_memberships(r, scope, node), "node", keys), node)
+
+
+def _all_labelled(records: DataFrame, labels: DataFrame, node: str) -> DataFrame:
     return (
-        r.select(node)
+        records.select(node)
         .join(labels.select(F.col("node").alias(node), "label"), node, "left")
         .select(node, F.coalesce(F.col("label"), F.col(node)).alias("label"))
     )
 
 
+def labels_and_phase_rows(records: DataFrame) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """``cluster_labels``, and the rows left after linking copies, then first chips, then aliases.
+
+    Chips are clustered first, and postcode links join those clusters. Copies that hold a chip
+    share it, so only copies without one count beside the chip clusters."""
+    r = _ensure_missing(records)
+    links, keys = link_memberships(r), ["kind"] + B + ["value"]
+    chips = connected_components(links.where("kind = 'c'"), "node", keys).checkpoint()
+    others = star_edges(links.where("kind <> 'c'"), "node", keys)
+    labels = _all_labelled(r, component_labels(others.union(chips)), "record_id")
+    chip = F.col("chip")
+    left = exact_copy_removal(r).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(chip.isNull()).alias("unchipped"),
+        F.count_if(chip.isNull() & F.col("chip2").isNull()).alias("bare"),
+        F.count_distinct(F.when(chip.isNotNull(), F.struct(*B, "chip"))).alias("chips"),
+    ).first()
+    aliased = left["bare"] + chips.where("label = node").count()
+    return labels, [("exact_copies", left["rows"]), ("chip_key", left["unchipped"] + left["chips"]), ("alias_chip", aliased)]
+
+
 def _dead_or_first_status() -> list[Column]:
     status = F.col("status")
     return [

@@ -106,14 +106,13 @@ def dedup_records(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Merged register, one row per cluster. Raw records are read with an explicit
     schema; the register is written as a Parquet table with a per-phase row-count log."""
     root = out_dir or fresh_dir(spark, "dedup")
-    records, labels = _clustered(spark, data_dir)
-    register = ops.merge_clusters(records, labels)
-    register.write.parquet(f"{root}/register")
-    back = spark.read.parquet(f"{root}/register")
-    rows, clusters = records.count(), back.count()
-    log = [("input", rows), ("clusters", clusters), ("merged_away", rows - clusters)]
-    spark.createDataFrame(log, "step string, rows bigint").coalesce(1).write.parquet(f"{root}/row_counts")
-    return back
+    records = ops.with_missing(read_records(spark, data_dir))
+    labels, phases = ops.labels_and_phase_rows(records)
+    ops.merge_clusters(records, labels).write.parquet(f"{root}/register")
+    register = spark.read.parquet(f"{root}/register")
+    log = [(i, *phase) for i, phase in enumerate([("input", records.count()), *phases, ("postcode", register.count())])]
+    spark.createDataFrame(log, "phase int, phase_name string, rows bigint").coalesce(1).write.parquet(f"{root}/row_counts")
+    return register
 
 
 def dedup_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from brute import clusters, merged, sparse_flags
+from brute import B, UnionFind, _v, clusters, merged, sparse_flags
 from helpers import assert_same_rows
 
 from tallyho.plans import dedup
@@ -23,6 +23,27 @@ def test_dedup_records_matches_union_find(spark, raw, scratch):
     want = merged(pdf)
     assert_same_rows(got, want, ["record_id"])
     assert got.members.sum() == len(pdf)
+    log = {r.phase_name: r.rows for r in spark.read.parquet(f"{scratch}/dedup/row_counts").collect()}
+    assert log == {"input": len(pdf), **rows_after_links(pdf), "postcode": len(want)}
+
+
+def rows_after_links(pdf: pd.DataFrame) -> dict[str, int]:
+    """Clusters left once copies, then also first chips, then also second chips are linked."""
+    links, sparse, sizes = UnionFind(), sparse_flags(pdf), {}
+    rows = [{c: _v(v) for c, v in row.items()} for row in pdf.to_dict("records")]
+    keys = {
+        "exact_copies": lambda r: [] if sparse[r["record_id"]] else [tuple(str(v) for c, v in r.items() if c != "record_id")],
+        "chip_key": lambda r: [(*[r[c] for c in B], r["chip"])] if r["chip"] is not None else [],
+        "alias_chip": lambda r: [(*[r[c] for c in B], r[c2]) for c2 in ("chip", "chip2") if r[c2] is not None],
+    }
+    for name, held in keys.items():
+        seen = {}
+        for row in rows:
+            links.find(row["record_id"])
+            for key in held(row):
+                links.union(seen.setdefault(key, row["record_id"]), row["record_id"])
+        sizes[name] = len({links.find(row["record_id"]) for row in rows})
+    return sizes
 
 
 def test_crosswalk_matches_union_find(spark, raw):
@@ -45,8 +66,6 @@ def test_alias_components_match_union_find(spark, raw):
     data_dir, pdf = raw
     chipped = pdf[pdf.chip.notna() | pdf.chip2.notna()]
     got = dedup.alias_components(spark, data_dir).toPandas().set_index("record_id")
-    from brute import B, UnionFind, _v
-
     uf = UnionFind()
     seen = {}
     for r in chipped.to_dict("records"):
