@@ -26,6 +26,9 @@ SD_PARAMETERS = ["sd.olre", "sd_p_intercept", "sd_p_slope"]
 
 DRAW_KEYS = ["run_id", "chain", "iteration"]
 
+# Bandwidths beyond which a Gaussian kernel is zero in double precision.
+KERNEL_REACH = 39.0
+
 
 def retained(draws: DataFrame, burnin: int = BURNIN, thin: int = THIN, pattern: str | None = None) -> DataFrame:
     """Draws after burn-in on the thinning grid, each distinct row once, optionally
@@ -150,8 +153,8 @@ def gaussian_density(
 
     Bandwidth is Silverman's rule, 0.9 min(sd, IQR/1.34) n^(-1/5), falling back
     to 0.9 sd n^(-1/5) and then 1 when zero. The grid runs from min - 3h to
-    max + 3h. Equal values are weighted together before the grid is expanded,
-    so the work is distinct values times grid points.
+    max + 3h. Equal values are weighted together, and each meets only the grid
+    points within ``KERNEL_REACH`` bandwidths, beyond which it would add zero.
     """
     q = exact_quantiles(values, keys, value, {"q1": 0.25, "q3": 0.75}, tiebreak=tiebreak)
     moments = values.groupBy(*keys).agg(
@@ -165,15 +168,20 @@ def gaussian_density(
     h = F.when(h1 > 0, h1).when(h2 > 0, h2).otherwise(F.lit(1.0))
     stats = stats.select(*keys, "n", h.alias("h"), (F.col("lo") - 3 * h).alias("x0"), (F.col("hi") + 3 * h).alias("x1"))
     weights = values.groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("w"))
-    grid = stats.select(*keys, "n", "h", "x0", "x1", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
-    grid = grid.withColumn("x", F.col("x0") + (F.col("point") - 1) * (F.col("x1") - F.col("x0")) / F.lit(points - 1))
-    u = (F.col("x") - F.col("v")) / F.col("h")
+    gap = (F.col("x1") - F.col("x0")) / F.lit(points - 1)
+    stats = stats.withColumn("gap", gap)
+    x = F.col("x0") + (F.col("point") - 1) * F.col("gap")
+    reach = F.lit(KERNEL_REACH) * F.col("h")
+    first = F.greatest(F.ceil((F.col("v") - reach - F.col("x0")) / F.col("gap")) + 1, F.lit(1))
+    last = F.least(F.floor((F.col("v") + reach - F.col("x0")) / F.col("gap")) + 1, F.lit(points))
+    near = weights.join(stats, keys).select("*", F.explode(F.when(first <= last, F.sequence(first, last))).alias("point"))
+    u = (x - F.col("v")) / F.col("h")
     kernel = F.exp(F.lit(-0.5) * u * u) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    return (
-        grid.join(weights, keys)
-        .groupBy(*keys, "point", "x", "n")
-        .agg(F.sum(F.col("w") * kernel).alias("__s"))
-        .select(*keys, F.col("point").cast("int").alias("point"), "x", (F.col("__s") / F.col("n")).alias("density"))
+    sums = near.groupBy(*keys, "point").agg(F.sum(F.col("w") * kernel).alias("__s"))
+    grid = stats.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(points).cast("long"))).alias("point"))
+    density = F.coalesce(F.col("__s"), F.lit(0.0)) / F.col("n")
+    return grid.join(sums, [*keys, "point"], "left").select(
+        *keys, F.col("point").cast("int").alias("point"), x.alias("x"), density.alias("density")
     )
 
 

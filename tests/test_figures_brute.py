@@ -7,6 +7,7 @@ import math
 import numpy as np
 from helpers import duck
 
+from tallyho.operators.draws import gaussian_density
 from tallyho.plans import posterior
 
 AREA_DRAWS = r"""
@@ -58,3 +59,17 @@ def test_draws_by_area(spark, sf001):
     for area, grp in draws.groupby("area"):
         assert list(got.loc[area, "values"]) == list(grp.value)
         assert got.loc[area, "draws"] == len(grp)
+
+
+def test_density_with_a_far_value(spark):
+    """Grid points far from every value have density 0, and each point still gets a row."""
+    rows = [(1, float(v)) for v in range(200)] + [(1, 1e6), (2, 5.0)]
+    got = gaussian_density(spark.createDataFrame(rows, "k int, v double"), ["k"], "v").toPandas()
+    assert got.groupby("k")["point"].nunique().to_dict() == {1: 512, 2: 512}
+    own = got[got.k == 1].sort_values("point")
+    values = np.array([v for k, v in rows if k == 1])
+    q1, q3 = np.quantile(values, [0.25, 0.75])
+    h = 0.9 * min(values.std(ddof=1), (q3 - q1) / 1.34) * len(values) ** -0.2
+    want = np.exp(-0.5 * ((own.x.to_numpy()[:, None] - values) / h) ** 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
+    np.testing.assert_allclose(own.density.to_numpy(), want, rtol=1e-7, atol=1e-300)
+    assert (own.density == 0).any()
