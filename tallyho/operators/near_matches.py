@@ -1,8 +1,8 @@
 """Pairs of merged records that differ by a typing slip in name, postcode or birth month.
 
-Names one character apart share a form: the name itself or the name without one of its characters.
-Records are joined on such a form together with postcode, breed, sex and month, so
-that only likely pairs meet, and each pair is then checked exactly.
+One edit leaves one half of a name as it was, so names one character apart share a beginning or an
+ending of half the shorter one's length. Records meet on a hash of such a half together with postcode, breed, sex
+and a pair of months, so that little more than ids is shuffled for it. Each pair that met is then checked exactly.
 """
 
 from __future__ import annotations
@@ -32,9 +32,13 @@ def plain(text: Column) -> Column:
     return F.when(bare != "", bare)
 
 
-def _forms(name: Column) -> Column:
-    shorter = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(name.substr(F.lit(1), i - 1), name.substr(i + 1, F.length(name))))
-    return F.array_distinct(F.concat(F.array(name), shorter))
+def _halves(name: Column) -> Column:
+    """The beginnings and endings of ``name`` that are half as long as it or as a name one character shorter."""
+    length = F.length(name)
+    sizes = F.array_distinct(F.array(F.floor(length / 2), F.floor((length - 1) / 2)).cast("array<int>"))
+    first = F.transform(sizes, lambda n: F.concat(F.lit("<"), name.substr(F.lit(1), n)))
+    last = F.transform(sizes, lambda n: F.concat(F.lit(">"), name.substr(length - n + 1, n)))
+    return F.concat(first, last)
 
 
 def likely_missed_duplicates(merged: DataFrame) -> DataFrame:
@@ -53,10 +57,16 @@ def likely_missed_duplicates(merged: DataFrame) -> DataFrame:
         F.when(is_year_month("birth_month"), year * 12 + month).alias("month"),
         (F.col("chip").isNotNull() | F.col("chip2").isNotNull()).alias("chipped"),
     ).dropna()
-    rows = rows.withColumn("form", F.explode(_forms(F.col("name"))))
-    others = rows.withColumnsRenamed({"record_id": "other_id", "name": "other_name", "month": "other_month", "chipped": "other_chipped"})
-    others = others.withColumn("month", F.explode(F.array(*[F.col("other_month") + i for i in (-1, 0, 1)])))
-    pairs = rows.join(others, ["postcode", "breed", "sex", "form", "month"]).where("record_id < other_id and not (chipped and other_chipped)")
+    # Of months at most one apart, one is even; an odd month lies in the pairs of both its neighbours.
+    months = F.array_distinct(F.array(F.floor(F.col("month") / 2), F.floor((F.col("month") + 1) / 2)))
+    halves = rows.withColumn("half", F.explode(_halves(F.col("name")))).withColumn("near", F.explode(months))
+    keys = halves.select(F.xxhash64("postcode", "breed", "sex", "half", "near").alias("key"), "record_id", "chipped")
+    others = keys.withColumnsRenamed({"record_id": "other_id", "chipped": "other_chipped"})
+    met = keys.join(others, "key").where("record_id < other_id and not (chipped and other_chipped)").select("record_id", "other_id").distinct()
+    same = ["postcode", "breed", "sex"]
+    details = rows.select("record_id", "name", "month", F.struct(*same).alias("same"))
+    others = details.withColumnsRenamed({"record_id": "other_id", "name": "other_name", "month": "other_month", "same": "other_same"})
+    pairs = met.join(details, "record_id").join(others, "other_id").where("same = other_same and abs(month - other_month) <= 1")
     edits = F.levenshtein("name", "other_name")
     found = pairs.select("record_id", "other_id", edits.alias("name_edits"), F.abs(F.col("month") - F.col("other_month")).cast("int").alias("months_apart"))
-    return found.where("name_edits <= 1").distinct()
+    return found.where("name_edits <= 1")

@@ -9,6 +9,7 @@ from helpers import assert_same_rows
 from pyspark.sql import functions as F
 from records_builder import frame, record
 
+from tallyho.operators.near_matches import likely_missed_duplicates
 from tallyho.plans.dedup import merged_register
 from tallyho.streaming import register as live
 
@@ -21,6 +22,12 @@ def steps(df, capsys, kind: str) -> list[str]:
 
 
 
+def test_near_matches_meet_by_hash(spark, capsys):
+    pairs = likely_missed_duplicates(frame(spark, [record(1, "AB12 3", None, None, "Alive"), record(2, "AB12 3", None, None, "Alive", name="REXX")]))
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 1, 0)]
+    assert not any("hashpartitioning(postcode" in s for s in steps(pairs, capsys, "Exchange"))
+
+
 def test_a_common_identity_is_not_rewritten_every_day(spark, scratch):
     days = [dt.datetime(2020, 1, 1) + dt.timedelta(days=i) for i in range(12)]
     records = frame(spark, [record(i, f"AB{i} 1", f"chip{i}", None, "Alive", received_at=day) for i, day in enumerate(days)])
