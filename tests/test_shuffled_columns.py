@@ -21,6 +21,14 @@ def steps(df, capsys, kind: str) -> list[str]:
     return [s for s in capsys.readouterr().out.split("\n\n") if kind in s.strip().split("\n")[0] and "Input" in s]
 
 
+def test_clusters_are_settled_without_whole_records(spark, capsys):
+    records = frame(spark, [record(i, "AB12 3", str(i % 3), None, "Alive") for i in range(9)])
+    merged = merged_register(records)
+    assert merged.count() == 3
+    assert steps(merged, capsys, "Aggregate") and not any("notes#" in s for s in steps(merged, capsys, "Aggregate"))
+    assert sum("notes#" in s for s in steps(merged, capsys, "Exchange")) <= 1
+
+
 
 def test_near_matches_meet_by_hash(spark, capsys):
     pairs = likely_missed_duplicates(frame(spark, [record(1, "AB12 3", None, None, "Alive"), record(2, "AB12 3", None, None, "Alive", name="REXX")]))
