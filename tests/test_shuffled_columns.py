@@ -9,6 +9,7 @@ from helpers import assert_same_rows
 from pyspark.sql import functions as F
 from records_builder import frame, record
 
+from tallyho.operators import dedup as ops
 from tallyho.operators.near_matches import likely_missed_duplicates
 from tallyho.plans.dedup import merged_register
 from tallyho.streaming import register as live
@@ -29,6 +30,11 @@ def test_clusters_are_settled_without_whole_records(spark, capsys):
     assert sum("notes#" in s for s in steps(merged, capsys, "Exchange")) <= 1
 
 
+def test_literal_phases_group_no_whole_records(spark, capsys):
+    records = frame(spark, [record(i, "AB12 3", str(i % 3), None, "Alive") for i in range(9)])
+    last = ops.literal_phases(records)["postcode"]
+    assert steps(last, capsys, "Aggregate") and not any("notes#" in s for s in steps(last, capsys, "Aggregate"))
+
 
 def test_near_matches_meet_by_hash(spark, capsys):
     pairs = likely_missed_duplicates(frame(spark, [record(1, "AB12 3", None, None, "Alive"), record(2, "AB12 3", None, None, "Alive", name="REXX")]))
