@@ -7,18 +7,17 @@ functions of whole Arrow batches; Spark shares the draws among tasks and combine
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.functions import numbers as N
 from tallyho.operators.model import cell_log_lik, eta, log_factorials
 from tallyho.operators.ranking import group_cumulative_sum
-from tallyho.session import fresh_dir
+from tallyho.session import fresh_dir, shuffle_partitions
 
-# Draws of one area whose abundance distributions one task adds up before they are shuffled.
-DRAWS_PER_BLOCK = 128
 # A weight this far below the mode's, in logs, adds nothing in double precision.
 NEGLIGIBLE = 45.0
 _BISECTIONS = 60
@@ -99,6 +98,8 @@ def predictive_tails(area_n: DataFrame, cells: DataFrame, effects: DataFrame) ->
 def _last_where(low: np.ndarray, high: np.ndarray, holds) -> np.ndarray:
     """The last whole number in [low, high) up to which ``holds``, which is true at ``low``, for arrays."""
     for _ in range(_BISECTIONS):
+        if not (high - low > 1).any():
+            break
         middle = np.floor((low + high) / 2)
         yes = (middle > low) & holds(middle)
         low, high = np.where(yes, middle, low), np.where(yes | (middle <= low), high, middle)
@@ -109,31 +110,50 @@ def mixed_abundance(lam: np.ndarray, missed: np.ndarray, seen: np.ndarray) -> tu
     """The sum of one area's abundance distributions, one a draw, as (least abundance, weights from there on).
 
     In a draw, N has weight Poisson(N; lam) times the binomial likelihood of the counts ``seen``; ``missed`` is the sum of
-    ln(1 - p) over providers. Factors without N cancel. The weight is log-concave, so bisection finds the
-    mode and the two places where it becomes negligible."""
+    ln(1 - p) over providers. Factors without N cancel, and draws differ only in N's ``slope``: the factorials are
+    worked out once for all of them. The weight is log-concave, so bisection finds the mode and the two places where
+    it becomes negligible; all three rise with the slope."""
     least, slope = float(seen.max(initial=0)), np.log(lam) + missed
 
-    def log_weight(n: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        return n * slope + (len(seen) - 1) * log_factorials(n) - sum(log_factorials(np.maximum(n - k, 0)) for k in seen)
-
-    bottom, far = np.full(len(lam), least), np.ceil(least + lam + 40 * np.sqrt(lam) + 200)
-    mode = _last_where(bottom, far, lambda n: log_weight(n, slope) >= log_weight(n - 1, slope))
-    floor = log_weight(mode, slope) - NEGLIGIBLE
-    last = _last_where(mode, far, lambda n: log_weight(n, slope) > floor)
-    first = -_last_where(-mode, -bottom + 1, lambda n: log_weight(-n, slope) > floor)
-    start = int(first.min())
-    total = np.zeros(int(last.max()) - start + 1)
-    for low, high, top, own in zip(first.astype(int), last.astype(int), floor + NEGLIGIBLE, slope):
-        weights = np.exp(log_weight(np.arange(low, high + 1, dtype=float), own) - top)
-        total[low - start : high - start + 1] += weights / weights.sum()
+    def factorials(n: np.ndarray) -> np.ndarray:
+        return (len(seen) - 1) * log_factorials(n) - sum(log_factorials(np.maximum(n - k, 0)) for k in seen)
+
+    def reach(slope: np.ndarray, bottom: np.ndarray, far: np.ndarray, terms) -> tuple[np.ndarray, ...]:
+        """(first, last, log weight of the mode) of each draw's abundances from ``bottom`` to before ``far``."""
+        mode = _last_where(bottom, far, lambda n: n * slope + terms(n) >= (n - 1) * slope + terms(np.maximum(n - 1, bottom)))
+        top = mode * slope + terms(mode)
+        last = _last_where(mode, far, lambda n: n * slope + terms(n) > top - NEGLIGIBLE)
+        first = -_last_where(-mode, -bottom + 1, lambda n: -n * slope + terms(-n) > top - NEGLIGIBLE)
+        return first, last, top
+
+    ends = [slope.argmin(), slope.argmax()]
+    first, last, _ = reach(slope[ends], np.full(2, least), np.ceil(least + lam + 40 * np.sqrt(lam) + 200)[ends], factorials)
+    start, n = int(first[0]), np.arange(first[0], last[1] + 1)
+    shared, total = factorials(n), np.zeros(len(n))
+    inside = (np.full(len(lam), bound) for bound in (n[0], n[-1] + 1))
+    first, last, top = reach(slope, *inside, lambda at: shared[np.clip(at - start, 0, len(n) - 1).astype(int)])
+    for low, high, most, own in zip((first - start).astype(int), (last - start).astype(int) + 1, top, slope):
+        weights = np.exp(n[low:high] * own + shared[low:high] - most)
+        total[low:high] += weights / weights.sum()
     return start, total
 
 
-def _mixed(block: pa.Table) -> pa.Table:
-    run, area, seen = (block.column(c)[0].as_py() for c in ("run_id", "area", "seen"))
-    start, total = mixed_abundance(block.column("lam").to_numpy(), block.column("missed").to_numpy(), np.array(seen, float))
-    at = np.flatnonzero(total)
-    return pa.table({"run_id": pa.repeat(pa.scalar(run, pa.int64()), len(at)), "area": pa.repeat(pa.scalar(area, pa.string()), len(at)), "abundance": at + start, "w": total[at]})
+def _log_missed(effects: pa.Array, z: pa.Array) -> pa.Array:
+    """The sum of ln(1 - p) over a list of provider effects, null if one is missing."""
+    sizes = effects.value_lengths().to_numpy()
+    alpha, beta = (v.to_numpy(zero_copy_only=False) for v in effects.flatten().flatten())
+    terms = _log_inv_logit(-(alpha + beta * np.repeat(z.to_numpy(zero_copy_only=False), sizes)))
+    return pa.array(np.bincount(np.repeat(np.arange(len(sizes)), sizes), terms, len(sizes)), from_pandas=True)
+
+
+def _mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The summed distributions of the draws of each area in a batch."""
+    for batch in batches:
+        for (run, area), draws in batch.to_pandas().groupby(_AREA):
+            start, total = mixed_abundance(draws["lam"].to_numpy(), draws["missed"].to_numpy(), np.array(draws["seen"].iloc[0], float))
+            at = np.flatnonzero(total)
+            columns = [pa.repeat(pa.scalar(run, pa.int64()), len(at)), pa.repeat(pa.scalar(area, pa.string()), len(at)), pa.array(at + start), pa.array(total[at])]
+            yield pa.RecordBatch.from_arrays(columns, names=[*_AREA, "abundance", "w"])
 
 
 def abundance_over_draws(rates: DataFrame, cells: DataFrame, effects: DataFrame) -> DataFrame:
@@ -142,14 +162,15 @@ def abundance_over_draws(rates: DataFrame, cells: DataFrame, effects: DataFrame)
 
     ``rates`` has (run_id, chain, iteration, area, lam). Draws without a positive rate or without an effect of some provider don't count."""
     spark = cells.sparkSession
-    missed = F.aggregate("cells", F.lit(0.0), lambda total, c: total + N.log1m_inv_logit(eta(F.col("effects"), c["provider"], F.col("z"))))
+    missed = F.arrow_udf(_log_missed, "double")(F.transform("cells", lambda c: F.element_at("effects", c["provider"])), "z")
     draws = rates.where("lam > 0").join(cells.where("z is not null"), _AREA).join(effects, ["run_id", "chain", "iteration"])
-    blocks = F.ceil(F.count(F.lit(1)) / DRAWS_PER_BLOCK).alias("blocks")
-    sizes = draws.groupBy("run_id", "area").agg(blocks)
-    rows = draws.join(sizes, _AREA).select(
-        *_AREA, "lam", missed.alias("missed"), F.transform("cells", lambda c: c["n"]).alias("seen"), F.pmod(F.xxhash64("chain", "iteration"), "blocks").alias("block")
-    )
-    mixed = rows.where("missed is not null").groupBy(*_AREA, "block").applyInArrow(_mixed, "run_id long, area string, abundance long, w double")
+    rows = draws.select(*_AREA, "lam", missed.alias("missed"), F.transform("cells", lambda c: c["n"]).alias("seen")).where("missed is not null")
+    slopes = fresh_dir(spark, "abundance-slopes")
+    rows.withColumn("slope", F.log("lam") + F.col("missed")).write.parquet(slopes)
+    # Neighbours have much the same distribution, so that their sum has few rows.
+    order = [*_AREA, "slope"]
+    near = spark.read.parquet(slopes).repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    mixed = near.mapInArrow(_mixed, "run_id long, area string, abundance long, w double")
     path = fresh_dir(spark, "abundance-mixtures")
     mixed.groupBy(*_AREA, "abundance").agg(F.sum("w").alias("w")).write.parquet(path)
     weighted = spark.read.parquet(path)

@@ -8,6 +8,7 @@ import numpy as np
 from helpers import duck
 
 from tallyho.operators import predictive
+from tallyho.operators.model import log_factorials
 from tallyho.plans import model
 from tallyho.sources.lookups import standardized_population
 
@@ -43,6 +44,22 @@ def test_mixture_equals_full_support():
     np.testing.assert_allclose(found, expected, atol=1e-12)
 
 
+def test_further_draws_need_no_further_factorials(monkeypatch):
+    worked_out = []
+
+    def counted(n):
+        worked_out.append(np.size(n))
+        return log_factorials(n)
+
+    monkeypatch.setattr(predictive, "log_factorials", counted)
+    needed = []
+    for draws in (2, 500):
+        worked_out.clear()
+        predictive.mixed_abundance(np.linspace(4_000.0, 5_000.0, draws), np.full(draws, -0.1), np.array([40.0, 7.0]))
+        needed.append(sum(worked_out))
+    assert needed[0] == needed[1]
+
+
 def test_count_check_on_tables(spark, odd):
     tails = model.predictive_count_check(spark, odd).toPandas()
     expected = model.expected_cell_counts(spark, odd).toPandas()
