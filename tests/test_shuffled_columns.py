@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from records_builder import frame, record
 
 from tallyho.operators import dedup as ops
+from tallyho.operators.components import links_between
 from tallyho.operators.near_matches import likely_missed_duplicates
 from tallyho.plans.dedup import merged_register
 from tallyho.streaming import register as live
@@ -30,6 +31,13 @@ def test_clusters_are_settled_without_whole_records(spark, capsys):
     assert sum("notes#" in s for s in steps(merged, capsys, "Exchange")) <= 1
 
 
+def test_links_shuffle_no_names(spark, capsys):
+    held = frame(spark, [record(i, "AB12 3", str(i % 3), None, "Alive") for i in range(9)]).select("record_id", "name", "chip")
+    links = links_between(held, "record_id", ["name", "chip"])
+    assert links.count() == 6
+    assert steps(links, capsys, "Exchange") and not any("name#" in s for s in steps(links, capsys, "Exchange"))
+
+
 def test_literal_phases_group_no_whole_records(spark, capsys):
     records = frame(spark, [record(i, "AB12 3", str(i % 3), None, "Alive") for i in range(9)])
     last = ops.literal_phases(records)["postcode"]
