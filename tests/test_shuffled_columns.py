@@ -31,6 +31,11 @@ def test_clusters_are_settled_without_whole_records(spark, capsys):
     assert sum("notes#" in s for s in steps(merged, capsys, "Exchange")) <= 1
 
 
+def test_survivors_join_without_sorting_whole_records(spark, capsys):
+    records = frame(spark, [record(i, "AB12 3", str(i % 3), None, "Alive") for i in range(9)])
+    assert not any("notes#" in s for s in steps(merged_register(records), capsys, "Sort"))
+
+
 def test_links_shuffle_no_names(spark, capsys):
     held = frame(spark, [record(i, "AB12 3", str(i % 3), None, "Alive") for i in range(9)]).select("record_id", "name", "chip")
     links = links_between(held, "record_id", ["name", "chip"])
