@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 from tallyho.functions.records import is_year_month
 from tallyho.operators import dedup
 from tallyho.operators.draws import label_parameters
+from tallyho.operators.grid import level_array
 from tallyho.operators.ranking import group_positions
 from tallyho.schemas import RECORD_COLUMNS, RECORD_SCHEMA, REGISTER_SCHEMA
 from tallyho.session import fresh_dir
 from tallyho.sources import csv as csv_io
 from tallyho.sources.folders import read_records_in_order
-from tallyho.sources.lines import number, split_files, typed_columns
+from tallyho.sources.lines import AFTER_HEADER, number, split_files, typed_columns
 from tallyho.sources.tables import read_table
 
 # Ages are counted to the month in which the records were extracted.
@@ -31,9 +32,11 @@ def import_provider_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     """Typed records from the providers' raw CSV lines, with file and line number to keep
     their order. Unreadable lines are written to ``<out_dir>/unreadable_lines``."""
     root = out_dir or fresh_dir(spark, "provider-csv")
-    split = split_files(read_table(spark, data_dir, "provider_csv"), ["file_id"])
-    split.unreadable.write.parquet(f"{root}/unreadable_lines")
-    return split.rows.select("file_id", "line_no", *typed_columns(_DELIVERED))
+    split = split_files(read_table(spark, data_dir, "provider_csv"), ["file_id"], names=_DELIVERED.names)
+    line = F.when(~F.col("readable"), F.col("line")).alias("line")
+    read = _stored(split.lines.select("file_id", "line_no", "readable", line, *typed_columns(_DELIVERED)), "provider-lines")
+    read.where("not readable").select("file_id", "line_no", "line").write.parquet(f"{root}/unreadable_lines")
+    return read.where(AFTER_HEADER).select("file_id", "line_no", *_DELIVERED.names)
 
 
 def import_provider_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +49,7 @@ def import_provider_folder(spark: SparkSession, folder: str, out_dir: str | None
     found = read_records_in_order(spark, folder)
     found = found.drop("file") if "file_id" in found.columns else found.withColumnRenamed("file", "file_id")
     found.write.parquet(f"{root}/records")
-    split = split_files(spark.read.schema(found.schema).parquet(f"{root}/records"), ["file_id"])
+    split = split_files(spark.read.schema(found.schema).parquet(f"{root}/records"), ["file_id"], names=_DELIVERED.names)
     split.unreadable.withColumnRenamed("line_no", "record_no").write.parquet(f"{root}/unreadable_records")
     return split.rows.select("file_id", F.col("line_no").alias("record_no"), *typed_columns(_DELIVERED))
 
@@ -58,24 +61,27 @@ def provider_files_to_register(spark: SparkSession, data_dir: str, out_dir: str
     ``<out_dir>/register`` as tab-separated text with a header."""
     root = out_dir or fresh_dir(spark, "register")
     delivered = import_provider_csv(spark, data_dir, root)
-    records = group_positions(delivered, [], ["file_id", "line_no"], pos="record_id").select(*RECORD_COLUMNS)
-    register = register_rows(dedup.deduplicate(records, "clustered"))
+    numbered = group_positions(delivered, [], ["file_id", "line_no"], pos="record_id").select(*RECORD_COLUMNS)
+    register = register_rows(dedup.deduplicate(_stored(numbered, "numbered-records"), "clustered"))
     csv_io.write_delimited(register, f"{root}/register")
     return csv_io.read_delimited(spark, f"{root}/register", REGISTER_SCHEMA, null_tokens=())
 
 
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written once, so that the steps that follow read only the columns they need and parse or merge nothing again."""
+    path = fresh_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def register_rows(merged: DataFrame) -> DataFrame:
     """The register's columns for merged records, with each provider's name replaced by a code."""
-    names = merged.where(F.col("provider").isNotNull()).select("provider").distinct()
-    codes = group_positions(names, [], ["provider"]).select(
-        "provider", F.format_string("S%02d", "pos").alias("__code")
-    )
     year, month = F.substring("birth_month", 1, 4).try_cast("int"), F.substring("birth_month", 6, 2).try_cast("int")
     months = (F.lit(EXTRACT_YEAR) - year) * 12 + F.lit(EXTRACT_MONTH) - month
     chipped = F.col("chip").isNotNull() | F.col("chip2").isNotNull()
-    return merged.join(codes, "provider", "left").select(
+    rows = merged.select(
         F.col("record_id").alias("reg_id"),
-        F.col("__code").alias("provider"),
+        "provider",
         F.coalesce("breed", F.lit("")).alias("breed"),
         F.when(F.col("crossbreed") == "Y", "Yes").when(F.col("crossbreed") == "N", "No").alias("crossbreed"),
         F.when(F.col("sex") == "F", "Female").when(F.col("sex") == "M", "Male").otherwise("").alias("sex"),
@@ -86,6 +92,10 @@ def register_rows(merged: DataFrame) -> DataFrame:
         _iso_date("date_of_birth").alias("date_of_birth"),
         _iso_date("termination_date").alias("termination_date"),
     )
+    rows = _stored(rows, "register-rows")
+    # A join would send all rows of a provider to one task.
+    code = F.format_string("S%02d", F.array_position(level_array(rows, "provider"), F.col("provider")))
+    return rows.withColumn("provider", F.when(F.col("provider").isNotNull(), code))
 
 
 def _iso_date(c: str) -> Column:

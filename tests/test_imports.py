@@ -10,10 +10,12 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallyho.plans import dedup, imports, register
 from tallyho.schemas import RECORD_COLUMNS, RECORD_SCHEMA, REGISTER_SCHEMA
-from tallyho.sources.lines import NULL_TOKENS
+from tallyho.sources.lines import NULL_TOKENS, split_files, typed_columns, utc_timestamp
 from tallyho.sources.tables import read_table
 
 TEXT_COLUMNS = [f.name for f in RECORD_SCHEMA.fields if f.dataType.typeName() == "string"]
@@ -92,6 +94,40 @@ def test_files_to_register(spark, scratch):
     assert math.isclose(flo.age_yrs, -1 / 12)
 
 
+@pytest.fixture()
+def all_partitions(spark):
+    """Small shuffle partitions stay apart, as large ones do."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def test_tasks_share_a_long_file(spark, all_partitions):
+    """Also where Spark joins by shuffling, no task gets all lines of a file. The lines are made up."""
+    text = "CASE WHEN id = 0 THEN 'name,weight_kg' WHEN id = 70001 THEN 'a,b,c' ELSE concat('N', id, ',', id) END"
+    lines = spark.range(80_000).selectExpr("7L AS file_id", "id + 1 AS line_no", f"{text} AS line")
+    schema = StructType([StructField("weight_kg", DoubleType()), StructField("name", StringType()), StructField("chip", StringType())])
+    split = split_files(lines.hint("merge"), ["file_id"], names=schema.names)
+    assert [tuple(r) for r in split.unreadable.collect()] == [(7, 70_002, "a,b,c")]
+    rows = split.rows.select("line_no", *typed_columns(schema), F.spark_partition_id().alias("task"))
+    found = rows.groupBy("task").agg(F.expr("count_if(name = concat('N', line_no - 1) AND weight_kg = line_no - 1 AND chip IS NULL)").alias("n")).collect()
+    assert sum(r.n for r in found) == 79_998
+    assert max(r.n for r in found) < 60_000
+
+
+@pytest.mark.parametrize(
+    ("text", "seconds"),
+    [
+        ("2020-01-01T00:00:10Z", 10), ("2020-01-01T01:00:10+01:00", 10), ("2020-01-01 00:00:10", 10), ("2020-01-01", 0),
+        ("2020-01-01T00:00:10ZZ", None), ("2020-01-01Z", None), ("2020-13-01T00:00:00Z", None), ("10:00Z", None),
+    ],
+)
+def test_timestamps_with_and_without_offset(spark, text, seconds):
+    got = spark.range(1).select(F.unix_seconds(utc_timestamp(F.lit(text)))).first()[0]
+    assert got == (None if seconds is None else 1_577_836_800 + seconds)
+
+
 def test_wide_draws_and_derived_values(spark, scratch):
     lines = ['"","N","N_i[1]","N_i[2]","alpha.mu[1]","lambda[1]","alpha[1]"', '"1",5,2,3,0,1,0.5', '"2",9,4,NA,1,2.5,x', "3,1"]
     rows = [(1, 1, i, line) for i, line in enumerate(lines, 1)]
